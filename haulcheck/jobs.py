@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import charges
+from .plans import bookings, charges
 from .sources.tables import Tables
 
 
@@ -34,3 +34,51 @@ def report_period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.labor_rollup(Tables(spark, data_dir))
+
+
+def load_level_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.load_level_bookings(Tables(spark, data_dir))
+
+
+def order_level_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.order_level_bookings(Tables(spark, data_dir))
+
+
+def audit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.audit_bookings(Tables(spark, data_dir))
+
+
+def table_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.table_bookings(Tables(spark, data_dir))
+
+
+def booking_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.booking_milestones(Tables(spark, data_dir))
+
+
+def resolve_placeholder_bookers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.resolve_placeholder_bookers(Tables(spark, data_dir))
+
+
+def reconcile_booking_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.reconcile_booking_feeds(Tables(spark, data_dir))
+
+
+def booking_feed_diff_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.booking_feed_diff_loads(Tables(spark, data_dir))
+
+
+def booking_feed_automation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.booking_feed_automation_counts(Tables(spark, data_dir))
+
+
+def multi_load_order_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.multi_load_order_bookings(Tables(spark, data_dir))
+
+
+def booking_to_driver_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.booking_to_driver_latency(Tables(spark, data_dir))
+
+
+def bounce_rate_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.bounce_rate_by_rep(Tables(spark, data_dir))
