@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bookings, charges
+from .plans import bookings, charges, events, pro_numbers
 from .sources.tables import Tables
 
 
@@ -82,3 +82,67 @@ def booking_to_driver_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounce_rate_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.bounce_rate_by_rep(Tables(spark, data_dir))
+
+
+def pro_change_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pro_numbers.pro_change_evidence(Tables(spark, data_dir))
+
+
+def pro_number_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pro_numbers.pro_number_report(Tables(spark, data_dir))
+
+
+def pro_evidence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pro_numbers.pro_evidence_rate(Tables(spark, data_dir))
+
+
+def pro_number_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pro_numbers.pro_number_reuse(Tables(spark, data_dir))
+
+
+def column_audit_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pro_numbers.column_audit_bad_keys(Tables(spark, data_dir))
+
+
+def conform_branch_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.conform_branch_timezones(Tables(spark, data_dir))
+
+
+def close_time_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.close_time_adjustment(Tables(spark, data_dir))
+
+
+def close_side_effect_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.close_side_effect_flags(Tables(spark, data_dir))
+
+
+def event_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_update_report(Tables(spark, data_dir))
+
+
+def close_flag_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.close_flag_rate_by_branch(Tables(spark, data_dir))
+
+
+def close_shift_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.close_shift_distribution(Tables(spark, data_dir))
+
+
+def close_branch_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.close_branch_ambiguity(Tables(spark, data_dir))
+
+
+def problem_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.problem_update_summary(Tables(spark, data_dir))
+
+
+def problem_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.problem_close_quantiles(Tables(spark, data_dir))
+
+
+def late_problem_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.late_problem_loads(Tables(spark, data_dir))
+
+
+def event_credits_without_problem(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_credits_without_problem(Tables(spark, data_dir))
