@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bookings, charges, events, pro_numbers
+from .plans import bookings, charges, events, labor, pro_numbers
 from .sources.tables import Tables
 
 
@@ -146,3 +146,19 @@ def late_problem_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_credits_without_problem(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_credits_without_problem(Tables(spark, data_dir))
+
+
+def labor_hours_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labor.labor_hours_report(Tables(spark, data_dir))
+
+
+def flagged_credit_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labor.flagged_credit_drilldown(Tables(spark, data_dir))
+
+
+def corrected_labor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labor.corrected_labor_summary(Tables(spark, data_dir))
+
+
+def top_corrected_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labor.top_corrected_employees(Tables(spark, data_dir))
