@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import bookings, charges, events, labor, pro_numbers
+from .plans import activity, bookings, charges, events, labor, pro_numbers
 from .sources.tables import Tables
 
 
@@ -162,3 +162,63 @@ def corrected_labor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_corrected_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor.top_corrected_employees(Tables(spark, data_dir))
+
+
+def employee_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.employee_work_sessions(Tables(spark, data_dir))
+
+
+def overcredited_employee_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.overcredited_employee_days(Tables(spark, data_dir))
+
+
+def automation_share_by_branch_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.automation_share_by_branch_month(Tables(spark, data_dir))
+
+
+def weekly_manual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_manual_hours(Tables(spark, data_dir))
+
+
+def actor_share_of_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.actor_share_of_credits(Tables(spark, data_dir))
+
+
+def approx_daily_distinct_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_daily_distinct_loads(Tables(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_duration_quantiles(Tables(spark, data_dir))
+
+
+def credits_out_of_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.credits_out_of_scope(Tables(spark, data_dir))
+
+
+def credit_minute_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.credit_minute_duplicates(Tables(spark, data_dir))
+
+
+def load_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.load_timeline(Tables(spark, data_dir))
+
+
+def employee_day_activity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.employee_day_activity_pivot(Tables(spark, data_dir))
+
+
+def top_customers_manual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_customers_manual_hours(Tables(spark, data_dir))
+
+
+def repeated_credit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repeated_credit_rows(Tables(spark, data_dir))
+
+
+def credits_outside_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.credits_outside_dimension(Tables(spark, data_dir))
+
+
+def credit_prior_audit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.credit_prior_audit_change(Tables(spark, data_dir))
