@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, bookings, charges, events, labor, pro_numbers
+from .plans import activity, audit, bookings, charges, events, history, labor, pro_numbers, quality, scope
 from .sources.tables import Tables
 
 
@@ -222,3 +222,35 @@ def credits_outside_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_prior_audit_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.credit_prior_audit_change(Tables(spark, data_dir))
+
+
+def conform_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.conform_employee_history(Tables(spark, data_dir))
+
+
+def employee_branch_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.employee_branch_on_date(Tables(spark, data_dir))
+
+
+def latest_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.latest_field_values(Tables(spark, data_dir))
+
+
+def upload_burst_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.upload_burst_actors(Tables(spark, data_dir))
+
+
+def heavy_actor_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.heavy_actor_sketch(Tables(spark, data_dir))
+
+
+def refresh_load_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scope.refresh_load_list(Tables(spark, data_dir))
+
+
+def order_load_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scope.order_load_groups(Tables(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(Tables(spark, data_dir))

@@ -129,7 +129,9 @@ def credit_minute_duplicates(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(DUR).alias("_sum"),
         F.count(DUR).alias("_n_dur"),
-        F.min(F.struct(F.col("activitydatetime").alias("t"), F.col(DUR).alias("d"))).alias("_first"),
+        # The not-null flag puts a null duration first among rows of equal time.
+        F.min(F.struct(F.col("activitydatetime").alias("t"), F.col(DUR).isNotNull().alias("has_d"),
+                       F.col(DUR).alias("d"))).alias("_first"),
     ).where(F.col("rows") >= 2)
     first_d = F.col("_first.d")
     rest = F.when(first_d.isNull(), F.col("_sum")).when(F.col("_n_dur") > 1, F.col("_sum") - first_d)
