@@ -197,9 +197,8 @@ def problem_close_quantiles(t: Tables) -> DataFrame:
     )
     return rows.groupBy("code", "month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_disc("hours", 0.5).alias("p50"),
-        F.percentile_disc("hours", 0.9).alias("p90"),
-        F.percentile_disc("hours", 0.99).alias("p99"),
+        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY hours)").alias(name)
+          for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))],
     )
 
 
@@ -342,6 +341,14 @@ FROM load_problems WHERE closeddatetime IS NOT NULL AND meta_load_timestamp IS N
 GROUP BY 1
 """
 
+PROBLEM_CLOSE_QUANTILES_SQL = """
+SELECT upper(trim(code)) AS code, CAST(date_trunc('month', entereddate) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n,
+       quantile_disc(h, 0.5) AS p50, quantile_disc(h, 0.9) AS p90, quantile_disc(h, 0.99) AS p99
+FROM (SELECT *, CAST(epoch_us(closeddatetime) - epoch_us(entereddate) AS DOUBLE) / 3600000000 AS h FROM load_problems
+      WHERE entereddate IS NOT NULL AND closeddatetime IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 EVENT_CREDITS_WITHOUT_PROBLEM_SQL = """
 WITH c AS (SELECT loadnum, activitydatetime, employee, reasoncode FROM shipment_activity
            WHERE activity = 'EVENTS UPDATED' AND loadnum IS NOT NULL),

@@ -21,6 +21,7 @@ CASES = [
     (events, "close_branch_ambiguity", events.CLOSE_BRANCH_AMBIGUITY_SQL),
     (events, "problem_update_summary", events.PROBLEM_UPDATE_SUMMARY_SQL),
     (events, "late_problem_loads", events.LATE_PROBLEM_LOADS_SQL),
+    (events, "problem_close_quantiles", events.PROBLEM_CLOSE_QUANTILES_SQL),
     (events, "event_credits_without_problem", events.EVENT_CREDITS_WITHOUT_PROBLEM_SQL),
 ]
 
