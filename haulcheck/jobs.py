@@ -1,15 +1,24 @@
 """Entry points: each job as a function of ``(spark, data_dir)`` with default parameters.
 
 ``data_dir`` is the folder holding the input tables as ``{name}.parquet``.
-Each function returns the job's result as a lazy DataFrame.
+Each function returns the job's result as a lazy DataFrame. Jobs that write
+tables or files (ingestion, merge, publishing, streaming) write into a new
+folder of the session's warehouse (``spark.sql.warehouse.dir``) for each run
+and return what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, audit, bookings, charges, events, history, labor, pro_numbers, quality, scope
+from .plans import (activity, audit, booking_table, bookings, charges, events, history, ingest, labor,
+                    pro_numbers, publishing, quality, scope)
+from .session import new_run_dir
 from .sources.tables import Tables
+from .streaming import bookings as stream_bookings
+from .streaming import credits as stream_credits
+from .streaming import flags as stream_flags
+from .streaming.common import finish, table_glob
 
 
 def upload_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +263,70 @@ def order_load_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_profile(Tables(spark, data_dir))
+
+
+def ingest_shipment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_shipment_activity(Tables(spark, data_dir),
+                                           new_run_dir(spark, "ingest_shipment_activity"))
+
+
+def ingest_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_order_audit(Tables(spark, data_dir), new_run_dir(spark, "ingest_order_audit"))
+
+
+def ingest_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_column_audit(Tables(spark, data_dir), new_run_dir(spark, "ingest_column_audit"))
+
+
+def ingest_problem_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_problem_log(Tables(spark, data_dir), new_run_dir(spark, "ingest_problem_log"))
+
+
+def upsert_load_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole ``load_books`` table as one batch into a new, empty booking table."""
+    return booking_table.upsert_load_books(spark, Tables(spark, data_dir).load_books,
+                                           new_run_dir(spark, "upsert_load_books"))
+
+
+def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.export_report_files(Tables(spark, data_dir), new_run_dir(spark, "export_report_files"))
+
+
+def monthly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.backfill_monthly_reports(Tables(spark, data_dir),
+                                               new_run_dir(spark, "monthly_report_backfill"))
+
+
+def stream_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treat the credit table of ``data_dir`` as the landed files and process them all."""
+    out = new_run_dir(spark, "stream_activity_files")
+    finish(stream_credits.start_activity_files(spark, table_glob(data_dir, "shipment_activity"), out))
+    return stream_credits.read_credit_table(spark, out)
+
+
+def stream_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = new_run_dir(spark, "stream_booking_feed")
+    finish(stream_bookings.start_booking_feed(spark, table_glob(data_dir, "order_audit"), t.load_list,
+                                              t.order_list, out))
+    return stream_bookings.read_booking_feed(spark, out)
+
+
+def stream_hourly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_hourly_bookings")
+    finish(stream_bookings.start_hourly_bookings(spark, table_glob(data_dir, "order_audit"), out))
+    return stream_bookings.read_hourly_bookings(spark, out)
+
+
+def stream_close_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_close_flags")
+    finish(*stream_flags.start_close_flags(spark, table_glob(data_dir, "load_problem_log"),
+                                           Tables(spark, data_dir), out))
+    return stream_flags.read_close_flags(spark, out)
+
+
+def stream_upload_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_upload_flags")
+    finish(*stream_flags.start_upload_flags(spark, table_glob(data_dir, "shipment_activity"),
+                                            table_glob(data_dir, "order_audit"), out))
+    return stream_flags.read_upload_flags(spark, out)

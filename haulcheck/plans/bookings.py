@@ -86,7 +86,13 @@ def audit_booking_candidates(t: Tables, period: Period = C.BOOKING_PERIOD) -> Da
 
 def audit_bookings(t: Tables, period: Period = C.BOOKING_PERIOD) -> DataFrame:
     """Manual load bookings from the audit log, at load and order level."""
-    rows = audit_booking_candidates(t, period).where(F.col("isautomated").isNull())
+    return audit_feed(audit_booking_candidates(t, period))
+
+
+def audit_feed(candidates: DataFrame) -> DataFrame:
+    """Feed rows from distinct (loadnum, employee, activitydatetime, isautomated) candidates:
+    the manual ones, in the credit-table layout."""
+    rows = candidates.where(F.col("isautomated").isNull())
     return rows.select(
         "loadnum", F.lit(C.ACTIVITY_BOOKED).alias("activity"), "activitydatetime",
         F.lit(1).cast("int").alias("activitycount"), "employee",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +33,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """The shared folder the session keeps tables in (``spark.sql.warehouse.dir``)."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A folder of the warehouse that no earlier run used, for the outputs of one job run."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{warehouse_dir(spark)}/haulcheck/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
