@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (activity, audit, booking_table, bookings, charges, events, history, ingest, labor,
-                    pro_numbers, publishing, quality, scope)
+from .plans import (activity, audit, automation_model, booking_table, bookings, charges, events, forecast,
+                    history, ingest, labor, pro_numbers, publishing, quality, scope)
 from .session import new_run_dir
 from .sources.tables import Tables
 from .streaming import bookings as stream_bookings
@@ -330,3 +330,11 @@ def stream_upload_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     finish(*stream_flags.start_upload_flags(spark, table_glob(data_dir, "shipment_activity"),
                                             table_glob(data_dir, "order_audit"), out))
     return stream_flags.read_upload_flags(spark, out)
+
+
+def manual_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.manual_hours_forecast(Tables(spark, data_dir))
+
+
+def automated_credit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return automation_model.automated_credit_classifier(Tables(spark, data_dir))
