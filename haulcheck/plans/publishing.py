@@ -42,7 +42,9 @@ def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIO
     """
     rows = cut_lineage(correction_reports(t, period, line).select(*REPORT_COLUMNS))
     text = rows.select(*[
-        F.format_string(f"%.{HOUR_DECIMALS}f", F.col(c)).alias(c) if c in HOUR_COLUMNS else F.col(c)
+        # format_string would print a null as the text "null"; a null stays an empty field.
+        F.when(F.col(c).isNotNull(), F.format_string(f"%.{HOUR_DECIMALS}f", F.col(c))).alias(c)
+        if c in HOUR_COLUMNS else F.col(c)
         for c in REPORT_COLUMNS
     ])
     (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
