@@ -25,7 +25,7 @@ from .. import config as C
 from ..config import Period
 from ..functions.rules import source_class
 from ..functions.text import norm
-from ..functions.time import truncate_hour, truncate_minute
+from ..functions.time import epoch_micros, truncate_hour, truncate_minute
 from ..operators.filters import code_filter
 from ..plans.bookings import audit_feed, booking_changes
 from .common import each_batch, read_if_present, table_stream
@@ -33,8 +33,18 @@ from .common import each_batch, read_if_present, table_stream
 FEED_KEYS = ["level", "ordernum", "loadnum", "employee", "minute"]
 
 
+def with_event_time(audit: DataFrame, lateness: str) -> DataFrame:
+    """Watermark on ``entereddate``.
+
+    Watermarks need a zoned timestamp; the wall-clock time is read as UTC
+    (``_event``), which keeps its order and never depends on the session zone.
+    """
+    event = F.timestamp_micros(epoch_micros("entereddate"))
+    return audit.withColumn("_event", event).withWatermark("_event", lateness)
+
+
 def booking_rows(audit: DataFrame, load_list: DataFrame, order_list: DataFrame,
-                 period: Period = C.BOOKING_PERIOD) -> DataFrame:
+                 period: Period = C.BOOKING_PERIOD, keep: list[str] | None = None) -> DataFrame:
     """Booking changes of listed loads (load level) and of listed orders mapped to their loads
     (order level), with ``level`` telling them apart. Works on a stream or a table."""
     changes = booking_changes(audit, period)
@@ -46,7 +56,7 @@ def booking_rows(audit: DataFrame, load_list: DataFrame, order_list: DataFrame,
     loads = loads.join(listed, loads["entityid"] == listed["_listed"], "left_semi").select(
         F.lit("load").alias("level"), F.lit(None).cast("long").alias("ordernum"),
         F.col("entityid").alias("loadnum"), F.col("enteredbypartycode").alias("employee"),
-        "entereddate", "isautomated",
+        "entereddate", "isautomated", *(keep or []),
     )
     orders = changes.where(
         code_filter(entitytypeid=C.ENTITY_ORDER, applicationid=C.APPLICATION_ORDERS,
@@ -55,7 +65,7 @@ def booking_rows(audit: DataFrame, load_list: DataFrame, order_list: DataFrame,
     links = order_list.select(F.col("ordernum").alias("_order"), F.col("loadnum").alias("_load"))
     orders = orders.join(links, orders["entityid"] == links["_order"], "inner").select(
         F.lit("order").alias("level"), F.col("_order").alias("ordernum"), F.col("_load").alias("loadnum"),
-        F.col("enteredbypartycode").alias("employee"), "entereddate", "isautomated",
+        F.col("enteredbypartycode").alias("employee"), "entereddate", "isautomated", *(keep or []),
     )
     return loads.unionByName(orders)
 
@@ -76,11 +86,11 @@ def start_booking_feed(spark: SparkSession, audit_source: str, load_list: DataFr
     audit = table_stream(spark, audit_source, "order_audit", max_files_per_trigger)
     checkpoint = f"{out_dir}/_checkpoint"
     if allowed_lateness:
-        audit = audit.withWatermark("entereddate", allowed_lateness)
-        rows = booking_rows(audit, load_list, order_list, period)
-        groups = rows.groupBy(F.window("entereddate", "1 minute"), "level", "ordernum", "loadnum",
-                              "employee").agg(_earliest())
-        final = groups.select(*FEED_KEYS[:-1], F.col("window.start").alias("minute"), "first")
+        rows = booking_rows(with_event_time(audit, allowed_lateness), load_list, order_list, period,
+                            keep=["_event"])
+        groups = rows.groupBy(F.window("_event", "1 minute"), *FEED_KEYS[:-1],
+                              truncate_minute("entereddate").alias("minute")).agg(_earliest())
+        final = groups.select(*FEED_KEYS, "first")
         return each_batch(final, lambda b, _: b.write.mode("append").parquet(f"{out_dir}/partials"),
                           checkpoint, continuous)
 
@@ -107,12 +117,12 @@ def read_booking_feed(spark: SparkSession, out_dir: str) -> DataFrame:
     return audit_feed(candidates)
 
 
-def hourly_rows(audit: DataFrame) -> DataFrame:
+def hourly_rows(audit: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Status changes to BOOKED of any date with their hour and source class."""
     return audit.where(
         code_filter(categoryid=C.CATEGORY_STATUS, actionitemtypeid=C.ITEM_BOOKING)
         & (norm("newvalue") == F.lit(C.BOOKED_STATUS))
-    ).select("entereddate", source_class("sourcesystemid").alias("class"))
+    ).select("entereddate", source_class("sourcesystemid").alias("class"), *(keep or []))
 
 
 def start_hourly_bookings(spark: SparkSession, audit_source: str, out_dir: str,
@@ -127,10 +137,9 @@ def start_hourly_bookings(spark: SparkSession, audit_source: str, out_dir: str,
             f"{out_dir}/partials")
 
     if allowed_lateness:
-        rows = hourly_rows(audit.withWatermark("entereddate", allowed_lateness))
-        hours = rows.groupBy(F.window("entereddate", "1 hour"), "class").agg(
-            F.count(F.lit(1)).alias("changes")
-        ).select(F.col("window.start").alias("hour"), "class", "changes")
+        rows = hourly_rows(with_event_time(audit, allowed_lateness), keep=["_event"])
+        hours = rows.groupBy(F.window("_event", "1 hour"), truncate_hour("entereddate").alias("hour"),
+                             "class").agg(F.count(F.lit(1)).alias("changes")).select("hour", "class", "changes")
         return each_batch(hours, write, checkpoint, continuous)
 
     rows = hourly_rows(audit).withColumn("hour", truncate_hour("entereddate"))
