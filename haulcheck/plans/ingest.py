@@ -130,6 +130,14 @@ def problem_log_with_problems(log: DataFrame, problems: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- writers
 
 def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Write ``df``; a partitioned table is first rebalanced on its partition column.
+
+    Without it every task writes a file for every date it holds (tasks x dates
+    small files). The rebalance gathers each date into few tasks, and adaptive
+    execution splits a date too large for one task and merges small ones.
+    """
+    if partition:
+        df = df.hint("rebalance", partition)
     w = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition:
         w = w.partitionBy(partition)
