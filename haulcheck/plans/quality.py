@@ -12,14 +12,14 @@ from ..sources.tables import Tables
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Null and distinct counts of every column of one table, plus its repeated rows."""
     cols = df.columns
-    stats = df.agg(
+    # One aggregate for everything: the distinct-row count is a distinct count of the whole
+    # row as a struct, so no second pass or join of single rows is needed.
+    both = df.agg(
         F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct"),
         *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
         *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-    ).withColumn("_one", F.lit(1))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct")).withColumn("_one", F.lit(1))
-    # Both sides are single rows.
-    both = stats.join(F.broadcast(distinct_rows), "_one")
+    )
     per_column = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nonnull"),
                  F.col(f"_d{i}").alias("distinct_values"))
