@@ -83,11 +83,11 @@ def problem_updates_with_flags(t: Tables, line: int = C.BUSINESS_LINE) -> DataFr
 def _flag_output(rows: DataFrame, *extra: str) -> DataFrame:
     base = [F.col("loadnum"), F.col("entereddatetime"), norm("enteredby").alias("actor"),
             norm("code").alias("code"), *[F.col(e) for e in extra]]
-    flagged = rows.select(*base, F.col("flag").cast("int").alias("flag"))
-    twins = rows.where((F.col("flag") == 1) & (F.col("_copies") > 1)).select(
-        *base, F.lit(0).alias("flag")
-    )
-    return flagged.unionByName(twins).distinct()
+    # A winner with exact twins also stands for the twins' flag 0; exploding both values
+    # reads ``rows`` once instead of a second union branch over the same plan.
+    flags = F.when((F.col("flag") == 1) & (F.col("_copies") > 1), F.array(F.lit(1), F.lit(0))).otherwise(
+        F.array(F.col("flag").cast("int")))
+    return rows.select(*base, F.explode(flags).alias("flag")).distinct()
 
 
 def close_side_effect_flags(t: Tables, line: int = C.BUSINESS_LINE) -> DataFrame:
