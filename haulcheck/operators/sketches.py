@@ -46,10 +46,10 @@ def heavy_hitters(items: DataFrame, item: str, k: int, counters: int = 1000) ->
     summaries = items.select(F.col(item).cast("string").alias("item")).mapInPandas(
         lambda it: _misra_gries(it, counters), SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias("est"), F.sum("seen").alias("_seen"))
-    total = merged.where(F.col("item").isNull()).select(F.col("_seen").alias("total"), F.lit(1).alias("_one"))
-    ests = merged.where(F.col("item").isNotNull()).withColumn("_one", F.lit(1))
-    # The total is a single row, so broadcasting it is bounded.
-    joined = ests.join(F.broadcast(total), "_one").drop("_one", "_seen")
-    slack = F.col("total") / F.lit(counters + 1)
-    return joined.where(F.col("est") > F.col("total") / F.lit(k) - slack)
+    # The grand total is one number: a count of the non-null items, taken as a literal
+    # instead of joining a one-row frame to every estimate.
+    total = items.where(F.col(item).isNotNull()).count()
+    ests = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("weight").alias("est"))
+    slack = F.lit(total) / F.lit(counters + 1)
+    return ests.where(F.col("est") > F.lit(total) / F.lit(k) - slack).withColumn(
+        "total", F.lit(total).cast("long"))

@@ -77,9 +77,8 @@ def weekly_manual_hours(t: Tables) -> DataFrame:
 
 
 def _with_total(per_key: DataFrame, counted: DataFrame, name: str) -> DataFrame:
-    """Attach a one-row grand total to every row through a broadcast join on a constant."""
-    total = counted.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return per_key.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Attach the row count of ``counted`` to every row, as a literal (one number, no join)."""
+    return per_key.withColumn(name, F.lit(counted.count()).cast("long"))
 
 
 def actor_share_of_credits(t: Tables) -> DataFrame:
