@@ -1,43 +1,75 @@
-"""Connected components of a bipartite order-load graph."""
+"""Connected components of large graphs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import StoredTable, store
 
 
-def min_label_components(edges: DataFrame, left: str, right: str, max_rounds: int = 64) -> DataFrame:
-    """Label every ``right`` node with the smallest ``right`` id in its component.
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Size and order-free checksum of an edge set; equal sets give equal values."""
+    h = F.xxhash64("node", "root")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
 
-    Each round moves labels across the edges (right -> left -> right, taking the
-    minimum) and then jumps pointers (a label takes its own label's label), so
-    the number of rounds grows with the logarithm of the component diameter.
-    Every round is a few aggregations and joins; labels are materialised after
-    each round so the plan does not grow. The loop ends when no label changes.
-    Returns ``right, label``.
-    """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
-        F.col("l").isNotNull() & F.col("r").isNotNull()
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node in its neighbourhood."""
+    both = edges.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(
+        edges.select(F.col("root").alias("u"), F.col("node").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+        F.col("v").alias("node"), F.col("m").alias("root")
     ).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select("r").distinct().withColumn("label", F.col("r")))
-    for _ in range(max_rounds):
-        left_min = e.join(labels, "r").groupBy("l").agg(F.min("label").alias("ll"))
-        via_left = e.join(left_min, "l").groupBy("r").agg(F.min("ll").alias("cand"))
-        step = labels.join(via_left, "r", "left").select(
-            "r", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.r"), "left").select(
-            F.col("a.r").alias("r"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        nxt = cut_lineage(hop)
-        settled = nxt.join(labels.withColumnRenamed("label", "old"), "r").where(
-            F.col("label") != F.col("old")
-        ).isEmpty()
-        labels = nxt
-        if settled:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("root").alias("m"))
+    return edges.join(smallest, "node").where(F.col("root") != F.col("m")).select(
+        F.col("root").alias("node"), F.col("m").alias("root")
+    ).unionByName(smallest.select("node", F.col("m").alias("root"))).distinct()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> StoredTable:
+    """Label the nodes of an undirected graph with the smallest node of their component.
+
+    Large-star and small-star steps alternate until the edges form stars, one
+    per component. The neighbourhood of a node is never gathered: each step is
+    a partial minimum and a join, so a hub with most of the nodes is split like
+    any skewed join. A path of n nodes halves with every pair of steps, so long
+    chains take a logarithmic number of rounds and there is no round limit.
+    Self-loops and null ends are ignored. The stored table has ``node, root``
+    for every node but the roots themselves; the caller may discard it.
+    """
+    a, b = F.col(left), F.col(right)
+    current = store(
+        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "edges"
+    )
+    seen = _fingerprint(current.frame)
+    while True:
+        half = store(_large_star(current.frame), "large-star")
+        current.discard()
+        current = store(_small_star(half.frame), "small-star")
+        half.discard()
+        now = _fingerprint(current.frame)
+        if now == seen:
+            return current
+        seen = now
+
+
+def shared_key_components(links: DataFrame, key: str, node: str) -> DataFrame:
+    """Label nodes that are connected through shared keys, such as loads that share orders.
+
+    Each key links its nodes to the smallest of them, so a key with many nodes
+    adds one edge per node. Rows without key or node are ignored. Returns
+    ``node`` under its own name and ``label``, the smallest connected node.
+    """
+    known = links.select(key, node).where(F.col(key).isNotNull() & F.col(node).isNotNull()).distinct()
+    first = known.groupBy(key).agg(F.min(node).alias("first"))
+    stars = connected_components(known.join(first, key), node, "first").frame
+    return known.select(node).distinct().join(
+        stars.select(F.col("node").alias(node), "root"), node, "left"
+    ).select(node, F.coalesce("root", node).alias("label"))

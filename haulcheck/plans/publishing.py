@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .. import config as C
 from ..config import Period
 from ..operators.report import REPORT_KEYS
-from ..session import cut_lineage
+from ..session import store
 from ..sources.tables import Tables
 from .charges import CHARGE_IMPORT_REPORT_SQL
 from .events import EVENT_UPDATE_REPORT_SQL
@@ -40,7 +40,7 @@ def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIO
     Writing again into the same ``out_dir`` replaces only the report and region
     folders the new output has.
     """
-    rows = cut_lineage(correction_reports(t, period, line).select(*REPORT_COLUMNS))
+    rows = store(correction_reports(t, period, line).select(*REPORT_COLUMNS), "reports").frame
     text = rows.select(*[
         # format_string would print a null as the text "null"; a null stays an empty field.
         F.when(F.col(c).isNotNull(), F.format_string(f"%.{HOUR_DECIMALS}f", F.col(c))).alias(c)

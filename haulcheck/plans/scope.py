@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import min_label_components
+from ..operators.graph import shared_key_components
+from ..session import store
 from ..sources.tables import Tables
 
 
@@ -34,9 +35,9 @@ def publish_table(df: DataFrame, path: str) -> None:
 def order_load_groups(t: Tables) -> DataFrame:
     """Connected groups of loads linked through shared orders, with their sizes."""
     edges = t.order_list.select("ordernum", "loadnum")
-    labels = min_label_components(edges, "ordernum", "loadnum").select(
-        F.col("r").alias("loadnum"), F.col("label").alias("group_id")
-    )
+    labels = store(
+        shared_key_components(edges, "ordernum", "loadnum").withColumnRenamed("label", "group_id"), "load-groups"
+    ).frame
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_loads"))
     orders = edges.join(labels, "loadnum").groupBy("group_id").agg(
         F.count_distinct("ordernum").alias("group_orders")

@@ -4,35 +4,40 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def shared_dir(spark: SparkSession) -> str:
+    """A folder every executor sees: the checkpoint folder if one is configured, else the warehouse."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or warehouse_dir(spark)).rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later iterations do not replay its whole plan.
+@dataclass(frozen=True)
+class StoredTable:
+    """A frame written once to shared storage, with the folder this run made for it."""
 
-    With a checkpoint folder configured the data is written there (reliable
-    checkpoint, survives executor loss). Without one it is persisted to memory
-    and disk, and a lost executor's blocks are recomputed from the lineage.
+    frame: DataFrame
+    path: str
+
+    def discard(self) -> None:
+        """Remove the files. Only for tables no later plan reads."""
+        jvm_path = self.frame.sparkSession._jvm.org.apache.hadoop.fs.Path(self.path)
+        conf = self.frame.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        jvm_path.getFileSystem(conf).delete(jvm_path, True)
+
+
+def store(df: DataFrame, label: str = "step") -> StoredTable:
+    """Write ``df`` to a new folder in shared storage and read it back.
+
+    This cuts the lineage: later plans start from files that outlive any
+    executor, and the optimiser sees the real size of the data.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/haulcheck/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return StoredTable(spark.read.schema(df.schema).parquet(path), path)
 
 
 def warehouse_dir(spark: SparkSession) -> str:
