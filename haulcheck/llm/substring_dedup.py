@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,47 +70,60 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
     """Maximal word spans covered by windows that also start in a document with a smaller id.
 
     Returns ``doc_id, spans`` (array of first word and word after the last) for
-    documents with at least one span. Windows are judged on the input, not on
+    documents with at least one span. An equal copy of an earlier text is not
+    compared window by window: its span runs from 0 to -1 and means the whole
+    text, if that has a full window. Windows are judged on the input, not on
     what is left after removal. Null, empty and short texts have no windows.
     Ids must be unique and not null. Any number of documents may share a window.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(
-        F.col("doc").isNotNull() & F.col("text").isNotNull()
-    )
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    keys = texts.where(F.col("text").isNotNull()).select("doc", F.md5("text").alias("same"))
+    copied = keys.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copies = keys.join(copied, "same").where("doc > first").select("doc")
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            ids, found = [], []
+            ids, found, same = [], [], []
             for doc, text in zip(batch["doc"], batch["text"]):
+                if not text:
+                    continue
                 a = anchors(window_hashes(known.of(text.encode().split()), short), window - short + 1)
                 ids.append(np.full(len(a), doc, np.int64))
                 found.append(a)
+                same.append(np.full(len(a), xxhash.xxh3_64_intdigest(text) >> 1, np.int64))
             if ids:
-                yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "doc": np.concatenate(ids)})
+                yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "doc": np.concatenate(ids),
+                                    "same": np.concatenate(same)})
 
-    found = texts.mapInPandas(find_anchors, "anchor long, doc long")
-    shared = found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
-    suspects = found.join(shared.select("anchor"), "anchor").groupBy("doc").agg(
+    found = texts.mapInPandas(find_anchors, "anchor long, doc long, same long")
+    # Shared by different texts; what only equal texts share is settled already.
+    shared = found.groupBy("anchor").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a < b")
+    suspects = found.select("anchor", "doc").join(shared.select("anchor"), "anchor").groupBy("doc").agg(
         F.collect_list("anchor").alias("anchors")
-    )
+    ).join(copies, "doc", "left_anti")
 
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
             out = []
             for doc, text, hits in zip(batch["doc"], batch["text"], batch["anchors"]):
+                if hits is None:
+                    continue
                 words = known.of(text.encode().split())
                 at = np.flatnonzero(np.isin(window_hashes(words, short), np.asarray(hits, np.int64).view(np.uint64)))
                 first = window_hashes(words, window)
                 at = _near(len(first), at, window, short)
                 out.append(pd.DataFrame({
-                    "h1": first[at].view(np.int64), "h2": window_hashes(words, window, _BASES[1])[at].view(np.int64),
+                    "h1": first[at].view(np.int64), "h2": window_hashes(words, window, _BASES[1])[at].astype(np.uint32).view(np.int32),
                     "doc": np.full(len(at), doc, np.int64), "at": at.astype(np.int32)}))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    windows = texts.join(suspects, "doc").mapInPandas(hash_windows, "h1 long, h2 long, doc long, at int")
+    # An outer join like the one that applies the spans, so both read one shuffle of the texts.
+    windows = texts.join(suspects, "doc", "left").select(
+        "doc", F.when(F.col("anchors").isNotNull(), F.col("text")).alias("text"), "anchors"
+    ).mapInPandas(hash_windows, "h1 long, h2 int, doc long, at int")
     first_seen = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     repeated = windows.join(first_seen.where("first < last"), ["h1", "h2"]).where("first < doc")
 
@@ -123,20 +137,25 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
         return pd.DataFrame({"doc": starts["doc"], "spans": spans})
 
     starts = repeated.groupBy("doc").agg(F.collect_list("at").alias("starts"))
-    return map_batches(starts, merge, "doc long, spans array<struct<first:int,end:int>>").withColumnRenamed(
-        "doc", id_col)
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(-1).alias("end")))
+    return map_batches(starts, merge, "doc long, spans array<struct<first:int,end:int>>").unionByName(
+        copies.withColumn("spans", whole)).withColumnRenamed("doc", id_col)
 
 
-def _cut(text: str, spans) -> str:
-    """The text without the words of ``spans``; white space between kept neighbours stays."""
+def _cut(text: str, spans, window: int) -> tuple[str, int]:
+    """The text without the words of ``spans``, and their number; white space between kept neighbours stays."""
     raw = text.encode()
+    if spans[0]["end"] < 0:
+        n = len(raw.split())
+        return ("", n) if n >= window else (text, 0)
     bounds = [m.span() for m in _WORD.finditer(raw)]
-    out, at = [], 0
+    out, at, n = [], 0, 0
     for span in spans:
         first, end = span["first"], span["end"]
         out.append(raw[at : bounds[first][0]])
         at = bounds[end][0] if end < len(bounds) else len(raw)
-    return b"".join([*out, raw[at:]]).decode()
+        n += end - first
+    return b"".join([*out, raw[at:]]).decode(), n
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,16 +166,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """
     spans = repeated_spans(docs, window, id_col=id_col, text_col=text_col).withColumnRenamed("spans", "_spans")
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([None if s is None else _cut(t, s) for t, s in zip(texts, found)], dtype=object)
+    @F.pandas_udf("text string, n long")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if s is None else _cut(t, s, window) for t, s in zip(texts, found)],
+                            columns=["text", "n"])
 
     hit = F.col("_spans").isNotNull()
-    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
-    return docs.join(spans, id_col, "left").withColumn(
-        text_col, F.coalesce(cut(F.when(hit, F.col(text_col)), "_spans"), text_col)
-    ).withColumn("n_removed", F.coalesce(removed, F.lit(0).cast("long"))).select(
-        *[c for c in docs.columns if c != "n_removed"], "n_removed")
+    return docs.join(spans, id_col, "left").withColumn("_cut", cut(F.when(hit, F.col(text_col)), "_spans")).withColumn(
+        text_col, F.coalesce("_cut.text", text_col)
+    ).withColumn("n_removed", F.col("_cut.n")).select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
 
 
 def drop_emptied(cleaned: DataFrame) -> DataFrame:
