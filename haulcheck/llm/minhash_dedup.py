@@ -6,12 +6,13 @@ meet in a bucket. Bucket mates are compared by signature, promising pairs are
 confirmed on the full sets, and confirmed links are joined to components by
 alternating star contraction.
 
-Only the components matter, not every link. So a document proposes its few most
-similar bucket mates of *other* components, and the rounds go on, with more
-proposals each time, until no untested proposal is left. A group of a million
-near copies thus costs a few links per copy instead of all pairs, and no link
-between two components is missed. Documents with equal sets are one node from
-the start.
+Only the components matter, not every link. So each document first proposes its
+two most similar mates, then documents outside the largest component of their
+bucket propose a few mates of other components. The few that still have untried
+mates are compared with the full sets of all of them, inside bounded blocks. A
+group of a million near copies thus costs a few links per copy instead of all
+pairs, and no link between two components is missed. Documents with equal sets
+are one node from the start.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def _signatures(texts: DataFrame, k: int) -> DataFrame:
 def _propose(groups: DataFrame, width: int, least: float) -> DataFrame:
     """The ``width`` most similar mates of other components for each asking document of a group.
 
-    ``more`` tells that a document has further mates above ``least``.
+    ``ask`` is set on pairs of a document that has further mates above ``least``.
     """
 
     def best(batch: pd.DataFrame) -> pd.DataFrame:
@@ -95,22 +96,45 @@ def _propose(groups: DataFrame, width: int, least: float) -> DataFrame:
                 if len(near):
                     top = near[np.argsort(-alike[near], kind="stable")[:width]]
                     out.append(np.column_stack([np.minimum(docs[i], docs[top]), np.maximum(docs[i], docs[top]),
-                                                np.full(len(top), len(near) > width)]))
-        found = np.concatenate(out) if out else np.empty((0, 3), np.int64)
-        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "more": found[:, 2].astype(bool)})
+                                                np.full(len(top), docs[i]), np.full(len(top), len(near) > width)]))
+        found = np.concatenate(out) if out else np.empty((0, 4), np.int64)
+        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "ask": found[:, 2], "more": found[:, 3].astype(bool)})
 
-    return map_batches(groups, best, "a long, b long, more boolean").groupBy("a", "b").agg(
-        F.max("more").alias("more"))
+    return map_batches(groups, best, "a long, b long, ask long, more boolean").select(
+        "a", "b", F.when(F.col("more"), F.col("ask")).alias("ask")).distinct()
 
 
-def _groups(members: DataFrame, first_round: bool) -> DataFrame:
+def _link_all(groups: DataFrame, percent: int) -> DataFrame:
+    """Links of the asking documents of a group to each other component in it, from the full sets."""
+
+    def exact(batch: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for docs, roots, asks, sets in zip(batch["docs"], batch["roots"], batch["asks"], batch["sigs"]):
+            docs, roots = np.asarray(docs), np.asarray(roots)
+            sizes = np.array([len(s) // 8 for s in sets])
+            words, place = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+            ends = np.cumsum(sizes)
+            for i in np.flatnonzero(np.asarray(asks, bool)):
+                mark = np.zeros(len(words), np.int64)
+                mark[place[ends[i] - sizes[i] : ends[i]]] = 1
+                both = np.add.reduceat(mark[place], ends - sizes)
+                linked = (100 * both >= percent * (sizes + sizes[i] - both)) & (roots != roots[i])
+                for j in np.unique(roots[linked], return_index=True)[1]:
+                    j = np.flatnonzero(linked)[j]
+                    out.append((min(docs[i], docs[j]), max(docs[i], docs[j])))
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return map_batches(groups, exact, "a long, b long").distinct()
+
+
+def _groups(members: DataFrame, first: bool = False, asking: DataFrame | None = None) -> DataFrame:
     """Bucket mates gathered in groups of bounded size, one row per group.
 
-    First, a bucket is dealt into blocks, and its smallest document joins each.
-    Later, only documents outside the largest component of a bucket ask, and
-    they meet every block of the bucket.
+    At ``first``, a bucket is dealt into blocks, and its smallest document joins
+    each. Later, only some documents ask and meet every block of their bucket:
+    those outside its largest component, or the documents of ``asking``.
     """
-    if first_round:
+    if first:
         sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("lead"))
         blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
         dealt = members.join(sizes, "key").withColumn("asks", F.lit(True)).withColumn(
@@ -119,26 +143,29 @@ def _groups(members: DataFrame, first_round: bool) -> DataFrame:
         ).withColumn("chunk", F.lit(0))
     else:
         per_root = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-        sizes = per_root.groupBy("key").agg(
-            F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("top")
-        ).where(F.col("size") > F.col("top.n")).select(
-            "key", F.col("top.root").alias("top"), F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks"),
-            F.ceil((F.col("size") - F.col("top.n")) / _BLOCK).cast("int").alias("chunks"))
-        every = members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
-        asking = every.where(F.col("root") != F.col("top")).withColumn(
-            "chunk", F.pmod(F.xxhash64("doc", F.lit(1)), "chunks").cast("int")
-        ).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
-        asked = every.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).withColumn(
-            "part", F.col("own")).withColumn("asks", F.lit(False))
-        dealt = asking.select("key", "part", "chunk", "doc", "root", "asks", "sig").unionByName(
-            asked.select("key", "part", "chunk", "doc", "root", "asks", "sig"))
-    row = F.struct("doc", "root", "asks", "sig")
-    return dealt.groupBy("key", "part", "chunk").agg(F.collect_list(row).alias("g")).where(F.size("g") > 1).select(
+        tops = per_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("size")).where(
+            F.col("size") > F.col("top.n")).select("key", F.col("top.root").alias("top"), "size")
+        every = members.join(tops, "key")
+        if asking is None:
+            every = every.withColumn("asks", F.col("root") != F.col("top"))
+        else:
+            every = every.join(asking.withColumn("asks", F.lit(True)), "doc", "left").withColumn(
+                "asks", F.coalesce("asks", F.lit(False)))
+        counts = every.groupBy("key").agg(F.count_if("asks").alias("asking")).where("asking > 0")
+        blocks, chunks = (F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("size", "asking"))
+        every = every.join(counts, "key")
+        asked = every.withColumn("part", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
+            "chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        asks = every.where("asks").withColumn("chunk", F.pmod(F.xxhash64("doc", F.lit(1)), chunks).cast("int")).withColumn(
+            "part", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        dealt = asks.unionByName(asked.withColumn("asks", F.lit(False)))
+    return dealt.groupBy("key", "part", "chunk").agg(
+        F.collect_list(F.struct("doc", "root", "asks", "sig")).alias("g")).where(F.size("g") > 1).select(
         F.col("g.doc").alias("docs"), F.col("g.root").alias("roots"), F.col("g.asks").alias("asks"),
         F.col("g.sig").alias("sigs"))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
 
     @F.pandas_udf("boolean")
@@ -147,12 +174,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         for x, y in zip(left, right):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(round(100 * threshold) * (len(x) + len(y) - both) <= 100 * both)
+            out.append(percent * (len(x) + len(y) - both) <= 100 * both)
         return pd.Series(out, dtype=bool)
 
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(linked("left", "right")).select("a", "b")
+    return pairs.select("a", "b").distinct().join(left, "a").join(right, "b").where(linked("left", "right")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
@@ -181,26 +208,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
                 shingle_set(known, t, shingle).tobytes() for t in batch["text"]]})
 
     sets = store(texts.join(mates, "doc", "left_semi").mapInPandas(to_sets, "doc long, shingles binary"), "sets")
-    signs = nodes.select("doc", "sig")
-    links, roots, width = None, None, 2
-    while True:
-        members = buckets.join(signs, "doc")
-        if roots is None:
-            members = members.withColumn("root", F.col("doc"))
-        else:
-            members = members.join(roots.frame.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-                "root", F.coalesce("root", "doc"))
-        pairs = store(_propose(_groups(members, roots is None), width, threshold - 0.13), "pairs")
-        again = roots is None or not pairs.frame.where("more").isEmpty()
-        found = store(_confirm(pairs.frame, sets.frame, threshold), "links").frame
-        pairs.discard()
-        new = not found.isEmpty()
-        links = found if links is None else links.unionByName(found)
-        if new or roots is None:
-            roots = connected_components(links, "a", "b")
-        if not again:
-            break
-        width *= 8
+    signs, percent, least = nodes.select("doc", "sig"), round(100 * threshold), threshold - 0.13
+
+    def with_roots(stars: DataFrame) -> DataFrame:
+        return buckets.join(stars.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+            "root", F.coalesce("root", "doc"))
+
+    alone = buckets.withColumn("root", F.col("doc"))
+    pairs = store(_propose(_groups(alone.join(signs, "doc"), first=True), 2, least), "pairs").frame
+    links = store(_confirm(pairs, sets.frame, percent), "links").frame
+    roots = connected_components(links, "a", "b")
+    pairs = store(_propose(_groups(with_roots(roots.frame).join(signs, "doc")), 16, least), "pairs").frame
+    links = links.unionByName(store(_confirm(pairs, sets.frame, percent), "links").frame)
+    untried = pairs.select(F.col("ask").alias("doc")).where(F.col("doc").isNotNull()).distinct()
+    roots = connected_components(links, "a", "b")
+    if not untried.isEmpty():
+        whole = with_roots(roots.frame).join(sets.frame.withColumnRenamed("shingles", "sig"), "doc")
+        links = links.unionByName(store(_link_all(_groups(whole, asking=untried), percent), "links").frame)
+        roots = connected_components(links, "a", "b")
     sets.discard()
     of_class = classes.join(roots.frame.withColumnRenamed("node", "doc"), "doc", "left").select(
         "same", F.coalesce("root", "doc").alias("component"))
