@@ -47,7 +47,7 @@ def text_order(text: Column) -> Column:
 
 
 def hilbert_order(df: DataFrame, dimensions: list[Column], bits: int = BITS) -> DataFrame:
-    """``df`` with ``place`` on the curve through the given numeric columns; nulls come first."""
+    """``df`` with ``_place`` on the curve through the given numeric columns; nulls come first."""
     names = [f"_d{i}" for i in range(len(dimensions))]
     wide = df.withColumns(dict(zip(names, [d.cast("double") for d in dimensions])))
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
@@ -59,7 +59,7 @@ def hilbert_order(df: DataFrame, dimensions: list[Column], bits: int = BITS) ->
         cells = [np.where(c.isna(), 0, np.searchsorted(e, c, side="right")) for c, e in zip(columns, edges)]
         return pd.Series(hilbert_index(np.column_stack(cells), bits))
 
-    return wide.withColumn("place", place(*names)).drop(*names)
+    return wide.withColumn("_place", place(*names)).drop(*names)
 
 
 def assign_shards(df: DataFrame, dimensions: list[Column], shards: int, tie: str = "doc_id") -> DataFrame:
@@ -68,11 +68,11 @@ def assign_shards(df: DataFrame, dimensions: list[Column], shards: int, tie: str
     Rows in the same cell are ordered by ``tie``, which should be unique, so a
     cell with most of the rows is spread over several shards.
     """
-    ranked = with_rank(hilbert_order(df, dimensions), "place", tie)
-    shard = F.expr(f"(rank * {shards}) div total")
-    first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("rank") - first).withColumn(
-        "shard", F.col("shard").cast("int")).drop("rank", "total", "place")
+    ranked = with_rank(hilbert_order(df, dimensions), "_place", tie)
+    shard = F.expr(f"(_rank * {shards}) div _total")
+    first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
+    return ranked.withColumn("shard", shard).withColumn("slot", F.col("_rank") - first).withColumn(
+        "shard", F.col("shard").cast("int")).drop("_rank", "_total", "_place")
 
 
 def shard_report(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     there, and the others share the excess by weight until none is above.
     """
     ranked = with_rank(sizes, F.col("source").isNull(), "source")
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("_rank") % len(weights) + 1).cast("int"))
     table = store(ranked.select("source", "source_size", weight.alias("weight")), "sources").frame
     most = F.col("source_size") * max_repeats
     total = table.agg(F.sum("source_size")).first()[0] or 0

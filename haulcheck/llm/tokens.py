@@ -9,20 +9,21 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_REMEMBERED = 500_000
+#: Words per generation; the last full generation is still looked up, so frequent words stay known.
+_REMEMBERED = 600_000
 _PIECE = re.compile(r"[ \t\n\x0b\f\r]*[^ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+")
 #: White space that may join a blank in one token; a text that holds it is encoded as a whole.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Control characters that ``str.split`` takes for white space and tokenizers do not.
 _SEPARATOR = re.compile("[\x1c-\x1f]")
-#: A word of Latin letters with at most one punctuation mark behind it.
-_PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: A word of Latin letters, with at most one line feed before and one punctuation mark behind it.
+_PLAIN = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
 
 def _byte_letters() -> list[str]:
@@ -32,11 +33,16 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder(dict):
     """Ids per word as little-endian bytes, remembered; ``ids`` encodes a whole text."""
 
     def __init__(self, definition: str):
         super().__init__()
+        self.before: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -45,23 +51,29 @@ class Encoder(dict):
         self.lowers = self._full("A") == self._full("a")
 
     def _full(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
         if self.lowers:
             word = word.lower()
-        shown = "".join([self.letters[b] for b in word.encode()])
-        return np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
+        if word.isascii():
+            shown = word.replace(" ", self.letters[32])
+        else:
+            shown = "".join([self.letters[b] for b in word.encode()])
+        return _packed([t.id for t in self.model.tokenize(shown)])
 
     def __missing__(self, piece: str) -> bytes:
-        plain = _PLAIN.fullmatch(piece)
-        if not plain:
-            ids = self._full(piece)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            ids = self._word(piece)
+        ids = self.before.get(piece)
+        if ids is None:
+            plain = _PLAIN.fullmatch(piece)
+            if not plain:
+                ids = self._full(piece)
+            elif plain[1] or plain[3]:
+                ids = b"".join([self[p] for p in plain.groups() if p])
+            else:
+                ids = self._word(piece)
         if len(self) >= _REMEMBERED:
+            self.before = dict(self)
             self.clear()
         self[piece] = ids
         return ids

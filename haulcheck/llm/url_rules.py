@@ -75,13 +75,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
         urls.withColumn("key", reversed_host(F.col("host"))).withColumn("bound", F.lit(None).cast("string")).unionByName(
             bounds.select(F.col("bound").alias("key"), "bound"), allowMissingColumns=True),
         "key", F.col("bound").isNull(), "id")
-    inside = Window.partitionBy("part").orderBy("nth")
+    inside = Window.partitionBy("_part").orderBy("_nth")
     # The last bound of the parts before: one row per part.
-    carried = swept.groupBy("part").agg(F.max_by("bound", F.when(F.col("bound").isNotNull(), F.col("nth"))).alias("last"))
-    carried = carried.select("part", F.last("last", ignorenulls=True).over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    carried = swept.groupBy("_part").agg(F.max_by("bound", F.when(F.col("bound").isNotNull(), F.col("_nth"))).alias("last"))
+    carried = carried.select("_part", F.last("last", ignorenulls=True).over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     placed = swept.withColumn("here", F.last("bound", ignorenulls=True).over(inside)).where(
-        F.col("bound").isNull()).join(carried, "part").withColumn("bound", F.coalesce("here", "carried"))
+        F.col("bound").isNull()).join(carried, "_part").withColumn("bound", F.coalesce("here", "carried"))
     fitting = F.filter("active", lambda r: F.startswith(F.col("path"), r["path"]))
     return placed.select("id", "host", "path", "bound").join(bounds, "bound", "left").withColumn(
         "best", F.array_max(fitting)).select(
