@@ -20,4 +20,4 @@ def as_whole_number(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))

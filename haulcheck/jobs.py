@@ -338,3 +338,7 @@ def manual_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def automated_credit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation_model.automated_credit_classifier(Tables(spark, data_dir))
+
+
+def uncredited_manual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.uncredited_manual_changes(Tables(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.text import norm
-from ..functions.time import truncate_minute, ts_literal
+from ..functions.time import truncate_hour, truncate_minute, ts_literal
 from ..operators.sketches import heavy_hitters
 from ..sources.tables import Tables
 
@@ -76,3 +76,38 @@ SELECT actor, CAST(minute AS DATE) AS day, CAST(count(*) AS BIGINT) AS burst_min
        CAST(max(n) AS BIGINT) AS max_per_minute
 FROM m GROUP BY 1, 2
 """
+
+
+def uncredited_manual_changes(t: Tables) -> DataFrame:
+    """Hours in which an employee changed a load by hand and got no manual credit on it.
+
+    The opposite of the corrections: work that was done and not credited.
+    Repeated audit rows are one change, and any manual credit of that hour counts.
+    """
+    actor = norm("enteredbypartycode")
+    changes = t.order_audit.where(
+        (F.col("entitytypeid") == 2) & F.col("sourcesystemid").isin(*C.SOURCES_MANUAL_EVIDENCE) & F.col("enteredbypartycode").isNotNull()
+    ).withColumn("enteredbypartycode", actor).distinct().select(
+        F.col("entityid").alias("loadnum"), F.col("enteredbypartycode").alias("actor"),
+        truncate_hour("entereddate").alias("hour"), "entereddate")
+    # Counted before the join, so a busy actor brings one row per load and hour.
+    hours = changes.groupBy("loadnum", "actor", "hour").agg(
+        F.count(F.lit(1)).alias("changes"), F.min("entereddate").alias("first_change"),
+        F.max("entereddate").alias("last_change"))
+    credited = t.shipment_activity.where(F.col("isautomated") == F.lit(False)).select(
+        "loadnum", norm("employee").alias("actor"), truncate_hour("activitydatetime").alias("hour"))
+    return hours.join(credited, ["loadnum", "actor", "hour"], "left_anti")
+
+
+UNCREDITED_MANUAL_CHANGES_SQL = """
+WITH changes AS (
+  SELECT DISTINCT * REPLACE (upper(trim(enteredbypartycode)) AS enteredbypartycode) FROM order_audit
+  WHERE entitytypeid = 2 AND sourcesystemid IN (479, 3956) AND enteredbypartycode IS NOT NULL)
+SELECT entityid AS loadnum, enteredbypartycode AS actor, date_trunc('hour', entereddate) AS hour,
+       count(*) AS changes, min(entereddate) AS first_change, max(entereddate) AS last_change
+FROM changes c
+WHERE NOT EXISTS (SELECT 1 FROM shipment_activity a WHERE a.isautomated = false AND a.loadnum = c.entityid
+  AND upper(trim(a.employee)) = c.enteredbypartycode
+  AND date_trunc('hour', a.activitydatetime) = date_trunc('hour', c.entereddate))
+GROUP BY ALL
+"""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import automated_source
 from ..functions.text import norm
-from ..functions.time import truncate_minute
+from ..functions.time import time_bucket, truncate_minute
 from ..operators.report import DURATION
 from ..sources.tables import Tables
 
@@ -40,12 +40,13 @@ def credit_features(t: Tables) -> DataFrame:
     credits = t.shipment_activity.select(
         *CREDIT_KEYS, DURATION, "isautomated",
         norm("employee").alias("_actor"), truncate_minute("activitydatetime").alias("_minute"),
-        F.date_trunc("second", F.col("activitydatetime").cast("timestamp")).alias("_second"),
+        time_bucket("activitydatetime", 1).alias("_second"),
         F.to_date("activitydatetime").alias("_day"),
     )
     per_second = credits.groupBy("_actor", "_second").agg(F.count(F.lit(1)).alias("same_second"))
     per_day = credits.groupBy("_actor", "_day").agg(F.count(F.lit(1)).alias("same_day"))
-    audit = t.order_audit.select(
+    # Only changes to loads; orders have numbers of their own.
+    audit = t.order_audit.where(F.col("entitytypeid") == 2).select(
         F.col("entityid").alias("_a_load"), norm("enteredbypartycode").alias("_a_actor"),
         truncate_minute("entereddate").alias("_a_minute"),
         automated_source("sourcesystemid").alias("_auto"),

@@ -18,6 +18,7 @@ from ..config import Period
 from ..functions.rules import automated_source, resolve_booker
 from ..functions.text import norm
 from ..functions.time import date_in_period, freshest, in_period, minutes_between, truncate_minute
+from ..operators.quantiles import values_at_ranks
 from ..operators.filters import code_filter
 from ..operators.matching import keep_first
 from ..sources.tables import Tables
@@ -247,13 +248,13 @@ def booking_to_driver_latency(t: Tables) -> DataFrame:
     ).distinct()
     rows = rows.select(norm("bookedby").alias("booker"),
                        minutes_between("bookeddate", "driverinfodate").alias("minutes"))
-    return rows.groupBy("booker").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.min("minutes").alias("min_minutes"),
-        F.max("minutes").alias("max_minutes"),
-        F.median("minutes").alias("median_minutes"),
-    )
+    means = rows.groupBy(F.col("booker").alias("_booker")).agg(F.avg("minutes").alias("mean_minutes"))
+    ordered = values_at_ranks(rows, ["booker"], "minutes", {
+        "min_minutes": F.lit(1), "max_minutes": F.col("n"),
+        "_below": F.expr("(n + 1) div 2"), "_above": F.expr("n div 2 + 1")})
+    return ordered.join(means, F.col("booker").eqNullSafe(F.col("_booker"))).select(
+        "booker", "n", "mean_minutes", "min_minutes", "max_minutes",
+        ((F.col("_below") + F.col("_above")) / 2).alias("median_minutes"))
 
 
 def bounce_rate_by_rep(t: Tables) -> DataFrame:

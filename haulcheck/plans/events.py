@@ -19,6 +19,7 @@ from ..functions.text import norm
 from ..functions.time import hours_between, month_start
 from ..operators.filters import manual_credits
 from ..operators.matching import flag_latest_match, join_valid_at
+from ..operators.quantiles import values_at_ranks
 from ..operators.report import in_business_line, labor_report, with_report_keys
 from ..sources.tables import Tables
 
@@ -123,7 +124,7 @@ def close_flag_rate_by_branch(t: Tables, line: int = C.BUSINESS_LINE) -> DataFra
     flags = close_side_effect_flags(t, line)
     branches = close_time_adjustment(t, line).select(
         F.col("loadnum").alias("_b_load"), norm("code").alias("_b_code"), "branchcode"
-    )
+    ).distinct()
     rows = flags.join(
         branches,
         (flags["loadnum"] == branches["_b_load"]) & (flags["code"] == branches["_b_code"]),
@@ -195,11 +196,9 @@ def problem_close_quantiles(t: Tables) -> DataFrame:
         norm("code").alias("code"), month_start("entereddate").alias("month"),
         hours_between("entereddate", "closeddatetime").alias("hours"),
     )
-    return rows.groupBy("code", "month").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY hours)").alias(name)
-          for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))],
-    )
+    # The smallest value with at least this share of the group at or below it; whole percents keep the rank exact.
+    rank = lambda percent: F.expr(f"(n * {percent} + 99) div 100")
+    return values_at_ranks(rows, ["code", "month"], "hours", {"p50": rank(50), "p90": rank(90), "p99": rank(99)})
 
 
 def late_problem_loads(t: Tables, late_hours: float = 24.0) -> DataFrame:

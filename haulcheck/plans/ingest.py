@@ -144,12 +144,9 @@ def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
     w.parquet(path)
 
 
-def _read_back(t: Tables, path: str, columns: list[str], partition: str | None = None) -> DataFrame:
-    """The written table in the column order of the plan (partition column last)."""
-    df = t.spark.read.option("basePath", path).parquet(path)
-    if partition:
-        df = df.withColumn(partition, F.col(partition).cast("date"))
-    return df.select(*columns)
+def _read_back(t: Tables, path: str, written: DataFrame) -> DataFrame:
+    """The written table with the columns of ``written``; it may hold no rows and thus no files."""
+    return t.spark.read.schema(written.schema).option("basePath", path).parquet(path).select(*written.columns)
 
 
 def ingest_shipment_activity(t: Tables, out_dir: str) -> DataFrame:
@@ -159,7 +156,7 @@ def ingest_shipment_activity(t: Tables, out_dir: str) -> DataFrame:
     clean = clean_shipment_activity(raw)
     _write(clean, f"{out_dir}/clean", "activitydate")
     _write(shipment_activity_rejects(raw), f"{out_dir}/quarantine")
-    return _read_back(t, f"{out_dir}/clean", clean.columns, "activitydate")
+    return _read_back(t, f"{out_dir}/clean", clean)
 
 
 def ingest_order_audit(t: Tables, out_dir: str) -> DataFrame:
@@ -168,7 +165,7 @@ def ingest_order_audit(t: Tables, out_dir: str) -> DataFrame:
     clean = clean_order_audit(raw)
     _write(clean, f"{out_dir}/clean", "changedate")
     _write(order_audit_rejects(raw), f"{out_dir}/quarantine")
-    return _read_back(t, f"{out_dir}/clean", clean.columns, "changedate")
+    return _read_back(t, f"{out_dir}/clean", clean)
 
 
 def ingest_column_audit(t: Tables, out_dir: str) -> DataFrame:
@@ -177,7 +174,7 @@ def ingest_column_audit(t: Tables, out_dir: str) -> DataFrame:
     clean = clean_column_audit(raw)
     _write(clean, f"{out_dir}/clean")
     _write(column_audit_rejects(raw), f"{out_dir}/quarantine")
-    return _read_back(t, f"{out_dir}/clean", clean.columns)
+    return _read_back(t, f"{out_dir}/clean", clean)
 
 
 def ingest_problem_log(t: Tables, out_dir: str) -> DataFrame:
@@ -185,7 +182,7 @@ def ingest_problem_log(t: Tables, out_dir: str) -> DataFrame:
     to ``out_dir/orphans``; return the written updates."""
     rows = problem_log_with_problems(t.load_problem_log, t.load_problems)
     _write(rows, f"{out_dir}/clean")
-    written = _read_back(t, f"{out_dir}/clean", rows.columns)
+    written = _read_back(t, f"{out_dir}/clean", rows)
     _write(written.where(~F.col("known")), f"{out_dir}/orphans")
     return written
 

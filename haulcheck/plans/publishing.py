@@ -51,6 +51,7 @@ def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIO
      .partitionBy("report", "branchregion")
      .option("header", True).option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
     return rows
 
@@ -106,12 +107,15 @@ def backfill_monthly_reports(t: Tables, target: str, first: str = "2020-12", las
          .partitionBy("month").parquet(f"{target}/reports"))
         spark.createDataFrame([(month, dt.datetime.now())], _DONE_SCHEMA).coalesce(1).write.mode(
             "append").parquet(f"{target}/_months")
-    return read_monthly_reports(spark, target)
+    return read_monthly_reports(t, target)
 
 
-def read_monthly_reports(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.option("basePath", f"{target}/reports").parquet(f"{target}/reports")
-    return df.select(F.col("month").cast("date").alias("month"), *REPORT_COLUMNS)
+def read_monthly_reports(t: Tables, target: str) -> DataFrame:
+    """The backfilled table; months without report rows leave no files."""
+    schema = correction_reports(t, C.REPORT_PERIOD, C.BUSINESS_LINE).select(*REPORT_COLUMNS).schema
+    df = t.spark.read.schema(T.StructType([*schema.fields, T.StructField("month", T.DateType())])).option(
+        "basePath", f"{target}/reports").parquet(f"{target}/reports")
+    return df.select("month", *REPORT_COLUMNS)
 
 
 def _export_sql() -> str:
