@@ -223,7 +223,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     untried = pairs.select(F.col("ask").alias("doc")).where(F.col("doc").isNotNull()).distinct()
     roots = connected_components(links, "a", "b")
     if not untried.isEmpty():
-        whole = with_roots(roots.frame).join(sets.frame.withColumnRenamed("shingles", "sig"), "doc")
+        # Full sets travel only for buckets in which someone still asks.
+        asked = buckets.join(untried, "doc", "left_semi").select("key").distinct()
+        whole = with_roots(roots.frame).join(asked, "key", "left_semi").join(sets.frame.withColumnRenamed("shingles", "sig"), "doc")
         links = links.unionByName(store(_link_all(_groups(whole, asking=untried), percent), "links").frame)
         roots = connected_components(links, "a", "b")
     sets.discard()
