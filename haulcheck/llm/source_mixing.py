@@ -12,8 +12,6 @@ set so that its words come nearest to the target.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
