@@ -7,9 +7,9 @@ earlier document are merged into maximal spans, and the spans are cut out.
 
 Most windows of a corpus occur once, and sending every one of them through a
 shuffle would cost several times the corpus. So the count takes two steps, and
-the first loses nothing. It counts *anchors*: short windows chosen by their own
-hash, at least one inside every full window. Two equal windows hold the same
-anchor, so only windows around an anchor that several documents share can be
+the first loses nothing. The *anchor* of a window is the smallest hash among the
+short windows inside it, and neighbours mostly have the same one. Equal windows
+have equal anchors, so only windows whose anchor several documents share can be
 repeated, and only these are counted in the second step.
 """
 
@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import store
 from .words import SPACES, WordHashes, map_batches, mix, spaced
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -51,18 +52,13 @@ def window_hashes(words: np.ndarray, window: int, base: int = _BASES[0]) -> np.n
 
 
 def anchors(short: np.ndarray, span: int) -> np.ndarray:
-    """The smallest hash of each run of ``span`` neighbours, each value once."""
+    """The smallest hash of each run of ``span`` neighbours."""
     if len(short) < span:
         return np.empty(0, np.uint64)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(short, span).min(axis=1))
-
-
-def _near(n_windows: int, at: np.ndarray, window: int, short: int) -> np.ndarray:
-    """Starts of the full windows that hold an anchor at one of the positions ``at``."""
-    edge = np.zeros(n_windows + 1, np.int64)
-    np.add.at(edge, np.clip(at - (window - short), 0, n_windows), 1)
-    np.add.at(edge, np.clip(at + 1, 0, n_windows), -1)
-    return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+    low, width = short, 1
+    while 2 * width <= span:
+        low, width = np.minimum(low[:-width], low[width:]), 2 * width
+    return np.minimum(low[: len(low) - (span - width)], low[span - width :])
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: str = "doc_id",
@@ -88,7 +84,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
             for doc, text in zip(batch["doc"], batch["text"]):
                 if not text:
                     continue
-                a = anchors(window_hashes(known.of(text.encode().split()), short), window - short + 1)
+                a = np.unique(anchors(window_hashes(known.of(text.encode().split()), short), window - short + 1))
                 ids.append(np.full(len(a), doc, np.int64))
                 found.append(a)
                 same.append(np.full(len(a), xxhash.xxh3_64_intdigest(text) >> 1, np.int64))
@@ -96,34 +92,33 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
                 yield pd.DataFrame({"anchor": np.concatenate(found).view(np.int64), "doc": np.concatenate(ids),
                                     "same": np.concatenate(same)})
 
-    found = texts.mapInPandas(find_anchors, "anchor long, doc long, same long")
+    anchored = store(texts.mapInPandas(find_anchors, "anchor long, doc long, same long"), "anchors")
+    found = anchored.frame
     # Shared by different texts; what only equal texts share is settled already.
     shared = found.groupBy("anchor").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a < b")
-    suspects = found.select("anchor", "doc").join(shared.select("anchor"), "anchor").groupBy("doc").agg(
+    suspects = store(found.select("anchor", "doc").join(shared.select("anchor"), "anchor").groupBy("doc").agg(
         F.collect_list("anchor").alias("anchors")
-    ).join(copies, "doc", "left_anti")
+    ).join(copies, "doc", "left_anti"), "suspects")
+    anchored.discard()
 
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
             out = []
             for doc, text, hits in zip(batch["doc"], batch["text"], batch["anchors"]):
-                if hits is None:
-                    continue
                 words = known.of(text.encode().split())
-                at = np.flatnonzero(np.isin(window_hashes(words, short), np.asarray(hits, np.int64).view(np.uint64)))
+                own = anchors(window_hashes(words, short), window - short + 1)
+                at = np.flatnonzero(np.isin(own, np.asarray(hits, np.int64).view(np.uint64)))
                 first = window_hashes(words, window)
-                at = _near(len(first), at, window, short)
                 out.append(pd.DataFrame({
                     "h1": first[at].view(np.int64), "h2": window_hashes(words, window, _BASES[1])[at].astype(np.uint32).view(np.int32),
                     "doc": np.full(len(at), doc, np.int64), "at": at.astype(np.int32)}))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    # An outer join like the one that applies the spans, so both read one shuffle of the texts.
-    windows = texts.join(suspects, "doc", "left").select(
-        "doc", F.when(F.col("anchors").isNotNull(), F.col("text")).alias("text"), "anchors"
-    ).mapInPandas(hash_windows, "h1 long, h2 int, doc long, at int")
+    counted = store(texts.join(suspects.frame, "doc").mapInPandas(hash_windows, "h1 long, h2 int, doc long, at int"), "windows")
+    suspects.discard()
+    windows = counted.frame
     first_seen = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     repeated = windows.join(first_seen.where("first < last"), ["h1", "h2"]).where("first < doc")
 
@@ -138,8 +133,10 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
 
     starts = repeated.groupBy("doc").agg(F.collect_list("at").alias("starts"))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(-1).alias("end")))
-    return map_batches(starts, merge, "doc long, spans array<struct<first:int,end:int>>").unionByName(
-        copies.withColumn("spans", whole)).withColumnRenamed("doc", id_col)
+    spans = store(map_batches(starts, merge, "doc long, spans array<struct<first:int,end:int>>").unionByName(
+        copies.withColumn("spans", whole)).withColumnRenamed("doc", id_col), "spans")
+    counted.discard()
+    return spans.frame
 
 
 def _cut(text: str, spans, window: int) -> tuple[str, int]:
