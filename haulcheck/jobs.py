@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (activity, audit, automation_model, booking_table, bookings, charges, events, forecast,
                     history, ingest, labor, pro_numbers, publishing, quality, scope)
-from .session import new_run_dir
+from .session import new_run_dir, warehouse_dir
 from .sources.tables import Tables
 from .streaming import bookings as stream_bookings
 from .streaming import credits as stream_credits
@@ -254,7 +254,9 @@ def heavy_actor_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_load_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scope.refresh_load_list(Tables(spark, data_dir))
+    """Publish the control list as the next version of the warehouse's ``load_control`` table."""
+    return scope.publish_table(scope.refresh_load_list(Tables(spark, data_dir)),
+                               f"{warehouse_dir(spark)}/haulcheck/load_control")
 
 
 def order_load_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import shared_key_components
@@ -19,17 +21,36 @@ def refresh_load_list(t: Tables) -> DataFrame:
     )
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``.
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Fully written versions of a published table, oldest first."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [v.getPath() for v in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(v.toString() for v in found if fs.exists(hadoop.Path(v, "_SUCCESS")))
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return that version.
 
-    The rows are first written to a sibling folder named after the run; only
-    after that write succeeds is the target overwritten from it, so a failed
-    run leaves the previous table untouched.
+    Every version has its own folder, and Spark marks it complete after its last
+    file. Readers take the newest complete one, so they see the old rows or the
+    new ones, never a mixture, and a run that stops midway changes nothing. Older
+    versions stay for the jobs that still read them.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{spark.sparkContext.applicationId}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    versions = _complete_versions(df.sparkSession, path)
+    number = int(versions[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if versions else 1
+    version = f"{path.rstrip('/')}/version-{number:09d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    versions = _complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    return spark.read.parquet(versions[-1])
 
 
 def order_load_groups(t: Tables) -> DataFrame:
