@@ -105,6 +105,10 @@ def quality_report(docs: DataFrame, host_col: str = "source", max_rate: float =
 
 
 def keep_good(docs: DataFrame, host_col: str = "source", max_rate: float = MAX_FAILURE_RATE) -> DataFrame:
-    """The documents that pass the rules themselves and come from a source that passes."""
-    good = quality_report(docs, host_col, max_rate).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    """The documents that pass the rules themselves and come from a source that passes.
+
+    All columns are kept, and repeated rows stay or go together. A row without an
+    id stays, because no verdict can be joined to it.
+    """
+    bad = quality_report(docs, host_col, max_rate).where(~F.col("kept")).select("doc_id")
+    return docs.join(bad, "doc_id", "left_anti")

@@ -60,7 +60,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicate documents for every document; the first of each group is kept."""
     found = minhash_dedup.near_duplicates(_read(spark, data_dir, "documents"), shingle=3, threshold=0.85)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ from .words import WordHashes, map_batches, mix
 
 BANDS, ROWS = 25, 5
 _BLOCK = 384
+#: Stands for a missing id inside the workers, where whole numbers cannot be null.
+_NO_ID = 2**63 - 1
 _DRAW = np.random.Generator(np.random.PCG64(20210401))
 _A = _DRAW.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _B = _DRAW.integers(0, 2**32, BANDS * ROWS, np.uint32)
@@ -60,7 +62,10 @@ def _bands(low: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, k: int) -> DataFrame:
-    """``doc, n, same, bands, sig``: set size, digest of the set, bucket keys and shortened minima."""
+    """``doc, n, same, bands, sig``: set size, digest of the set, bucket keys and shortened minima.
+
+    Only the size is given for documents that link with nothing: those without words or id.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -68,15 +73,17 @@ def _signatures(texts: DataFrame, k: int) -> DataFrame:
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 s = shingle_set(known, text, k)
-                if not len(s):
-                    rows.append((doc, 0, None, None, None))
+                if not len(s) or doc == _NO_ID:
+                    rows.append((doc, len(s), None, None, None))
                     continue
                 low = minima(s)
                 rows.append((doc, len(s), xxhash.xxh3_128_digest(s.tobytes()), _bands(low),
                              low.astype(np.uint16).tobytes()))
             yield pd.DataFrame(rows, columns=["doc", "n", "same", "bands", "sig"])
 
-    return texts.mapInPandas(run, "doc long, n long, same binary, bands array<long>, sig binary")
+    known_ids = texts.withColumn("doc", F.coalesce("doc", F.lit(_NO_ID)))
+    return known_ids.mapInPandas(run, "doc long, n long, same binary, bands array<long>, sig binary").withColumn(
+        "doc", F.nullif("doc", F.lit(_NO_ID)))
 
 
 def _propose(groups: DataFrame, width: int, least: float) -> DataFrame:
@@ -189,12 +196,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     Two documents are linked when the Jaccard similarity of their shingle sets
     is at least ``threshold`` (in whole hundredths). Returns ``id_col,
     n_shingles, component_id``, the smallest id reachable over links. A null,
-    empty or blank text has no shingles and stays alone. Ids must be unique
-    and not null.
+    empty or blank text has no shingles and stays alone. A row without an id is
+    linked with nothing and has no component; rows that share an id are one
+    document.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     signed = store(_signatures(texts, shingle), "signatures").frame
-    classes = store(signed.where("n > 0").groupBy("same").agg(F.min("doc").alias("doc")), "equal-sets").frame
+    classes = store(signed.where("same is not null").groupBy("same").agg(F.min("doc").alias("doc")), "equal-sets").frame
     nodes = signed.select("doc", "bands", "sig").join(classes.select("doc"), "doc", "left_semi")
     keys = nodes.select("doc", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("key")
@@ -237,6 +245,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that are the first of their near-duplicate component."""
-    first = near_duplicates(docs, shingle, threshold).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows of ``docs`` that are the first of their near-duplicate component; rows without an id stay."""
+    copies = near_duplicates(docs, shingle, threshold).where("doc_id > component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")

@@ -130,7 +130,8 @@ def sample_balanced(units: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often each document is taken: ``doc_id, size, source_size, target, repeats``.
 
-    Size is the number of words; null texts have none. Ids must be unique.
+    Size is the number of words; null texts have none. Rows that share an id are
+    drawn together. A row without an id cannot be drawn and is taken once.
     """
     sized = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes").frame
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -138,11 +139,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     wanted = sized.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop(
         "s").withColumn("sure", F.floor(rate + _OPEN)).withColumn("p", F.greatest(rate - F.col("sure"), F.lit(0.0)))
-    open_ = wanted.where((F.col("p") > _OPEN) & (F.col("size") > 0))
+    open_ = wanted.where((F.col("p") > _OPEN) & (F.col("size") > 0) & F.col("doc_id").isNotNull())
     chosen = sample_balanced(open_.select(F.col("doc_id").alias("id"), "source", "size", "p"))
-    return wanted.join(chosen.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("sure") + F.coalesce(F.col("chosen").cast("long"), F.lit(0))).alias("repeats"))
+    drawn = chosen.groupBy(F.col("id").alias("doc_id")).agg(F.max("chosen").cast("long").alias("drawn"))
+    return wanted.join(drawn, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.when(F.col("doc_id").isNull(), F.lit(1)).otherwise(
+            F.col("sure") + F.coalesce("drawn", F.lit(0))).alias("repeats"))
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
@@ -153,6 +155,7 @@ def mixing_report(docs: DataFrame) -> DataFrame:
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
-    copies = mix_sources(docs).where("repeats > 0").select("doc_id", F.array_repeat(
-        F.lit(0), F.col("repeats").cast("int")).alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copies", F.explode("_copies")).select(*docs.columns)
+    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("repeats").cast("int").alias("_repeats"))
+    times = F.when(F.col("doc_id").isNull(), F.lit(1)).otherwise(F.col("_repeats"))
+    return docs.join(taken, "doc_id", "left").withColumn("_copies", F.explode(F.array_repeat(F.lit(0), times))).select(
+        *docs.columns)

@@ -70,12 +70,13 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
     compared window by window: its span runs from 0 to -1 and means the whole
     text, if that has a full window. Windows are judged on the input, not on
     what is left after removal. Null, empty and short texts have no windows.
-    Ids must be unique and not null. Any number of documents may share a window.
+    An id stands for one text, but its row may be repeated; rows without an id
+    take no part. Any number of documents may share a window.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    keys = texts.where(F.col("text").isNotNull()).select("doc", F.md5("text").alias("same"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    keys = texts.select("doc", F.md5("text").alias("same"))
     copied = keys.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    copies = keys.join(copied, "same").where("doc > first").select("doc")
+    copies = keys.join(copied, "same").where("doc > first").select("doc").distinct()
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """``docs`` with repeated passages cut out of the text, and ``n_removed`` words.
 
     All other columns and all rows are kept (a column ``n_removed`` is replaced); a text that is wholly repeated
-    becomes empty, and a null text stays null.
+    becomes empty, a null text stays null, and a row without an id keeps its text.
     """
     spans = repeated_spans(docs, window, id_col=id_col, text_col=text_col).withColumnRenamed("spans", "_spans")
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulcheck.llm.tokens import share_tokenizer
 
@@ -44,6 +45,12 @@ def docs(spark, texts):
     return documents(spark, texts).cache()
 
 
+@pytest.fixture(scope="session")
+def untidy_docs(docs):
+    """All documents twice, and all of them again without an id."""
+    return docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))).cache()
+
+
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)

@@ -1,7 +1,7 @@
 """Quality measures, source verdicts and the balanced mix against plain Python."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -69,6 +69,19 @@ def test_mix_reaches_targets_and_repeats(spark, monkeypatch):
     assert source_mixing.take_mix(docs).columns == docs.columns
 
 
+def test_repeated_rows_and_missing_ids(docs, untidy_docs):
+    """Repeated rows share their fate; a row without an id stays, once."""
+    n = docs.count()
+    good = {r.doc_id for r in host_quality.quality_report(untidy_docs).where("kept").collect()} - {None}
+    kept = [r.doc_id for r in host_quality.keep_good(untidy_docs).collect()]
+    assert kept.count(None) == n and sorted(i for i in kept if i is not None) == sorted(2 * list(good))
+    found = source_mixing.mix_sources(untidy_docs).collect()
+    assert len(found) == 3 * n and {r.repeats for r in found if r.doc_id is None} == {1}
+    times = {r.doc_id: r.repeats for r in found if r.doc_id is not None}
+    taken = Counter(r.doc_id for r in source_mixing.take_mix(untidy_docs).collect())
+    assert taken == Counter({None: n, **{i: 2 * t for i, t in times.items()}})
+
+
 def test_no_documents(no_docs):
     assert host_quality.quality_report(no_docs).collect() == []
     assert source_mixing.mixing_report(no_docs).collect() == []

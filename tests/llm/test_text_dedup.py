@@ -78,6 +78,20 @@ def test_large_group_of_near_copies_is_split_into_blocks(spark, monkeypatch):
     assert got == components_by_comparison(texts, 3, 85)
 
 
+def test_repeated_rows_and_missing_ids(docs, untidy_docs, texts):
+    """Repeated rows are one document; rows without an id change nothing and keep their text."""
+    want = repeats_by_comparison(texts, 50)
+    got = substring_dedup.repeat_report(untidy_docs).collect()
+    assert sorted(tuple(r) for r in got if r.doc_id is not None) == sorted(2 * [(i, *w) for i, w in want.items()])
+    assert [r.n_removed for r in got if r.doc_id is None] == [0] * len(texts)
+    groups = components_by_comparison(texts, 5, 80)
+    got = minhash_dedup.near_duplicates(untidy_docs).collect()
+    assert sorted(tuple(r) for r in got if r.doc_id is not None) == sorted(2 * [(i, *w) for i, w in groups.items()])
+    assert sorted(r.n_shingles for r in got if r.doc_id is None) == sorted(n for n, _ in groups.values())
+    left = [r.doc_id for r in minhash_dedup.drop_near_duplicates(untidy_docs).collect()]
+    assert left.count(None) == len(texts) and {i for i in left if i is not None} == {i for i, (_, c) in groups.items() if i == c}
+
+
 def test_no_documents(no_docs):
     assert substring_dedup.repeat_report(no_docs).collect() == []
     assert minhash_dedup.near_duplicates(no_docs).collect() == []
