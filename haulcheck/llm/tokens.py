@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Words per generation; the last full generation is still looked up, so frequent words stay known.
-_REMEMBERED = 600_000
+_REMEMBERED = 250_000
 _PIECE = re.compile(r"[ \t\n\x0b\f\r]*[^ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+")
 #: White space that may join a blank in one token; a text that holds it is encoded as a whole.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
