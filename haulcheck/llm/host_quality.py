@@ -22,6 +22,10 @@ from .words import SPACES, spaced
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Most symbols a text may have for 100 characters of its words.
+MAX_SYMBOL_PERCENT = 10
+#: Most lines that may repeat an earlier one. Good short texts do have one repeat in three lines.
+MAX_DUP_LINE_PERCENT = 35
 #: A source is rejected when more than this share of its documents is expected to fail.
 MAX_FAILURE_RATE = 0.8
 
@@ -48,9 +52,11 @@ def repeated_word_count(words: Column) -> Column:
 
 
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with word, character, symbol, repeated-line and repeated-word counts and ``base_failed``.
+    """``docs`` with word, character, symbol, repeated-line and repeated-word counts, ``base_failed`` and ``text_failed``.
 
-    A null text counts as an empty one, which fails.
+    ``base_failed`` tells texts that are too short or repeat their words;
+    ``text_failed`` adds those with too many symbols or repeated lines. A null
+    text counts as an empty one, which fails both.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
@@ -62,11 +68,16 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     out = docs.withColumns({
         "_in_words": _with(spaced(F.col(text_col)), in_words),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": _with(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")),
+        "_in_lines": _with(lines, lambda x: F.struct(
+            F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))),
     })
-    out = out.withColumns({c: F.col(f"_in_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")}).drop("_in_words")
-    return out.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
+    out = out.withColumns({c: F.col(f"_in_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")} | {
+        c: F.col(f"_in_lines.{c}") for c in ("n_lines", "n_dup_lines")}).drop("_in_words", "_in_lines")
+    out = out.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    return out.withColumn("text_failed", F.col("base_failed") | (
+        100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")) | (
+        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines")))
 
 
 def beta_prior(rates: DataFrame) -> tuple[float, float]:
@@ -85,14 +96,14 @@ def beta_prior(rates: DataFrame) -> tuple[float, float]:
 def host_verdicts(measured: DataFrame, host_col: str = "source", max_rate: float = MAX_FAILURE_RATE) -> DataFrame:
     """``host, failure_rate, host_failed`` for every source; documents without one share the null source."""
     rates = store(measured.groupBy(F.col(host_col).alias("host")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed")), "failure-rates").frame
+        F.count(F.lit(1)).alias("n"), F.count_if("text_failed").alias("failed")), "failure-rates").frame
     a, b = beta_prior(rates)
     rate = (F.col("failed") + a) / (F.col("n") + a + b)
     return rates.select("host", rate.alias("failure_rate"), (rate > max_rate).alias("host_failed"))
 
 
 def quality_report(docs: DataFrame, host_col: str = "source", max_rate: float = MAX_FAILURE_RATE) -> DataFrame:
-    """Measures of every document, whether it failed on its own, and whether it is kept.
+    """Measures of every document, whether it is too short or repetitive, and whether it passes all rules and is kept.
 
     The measures are computed once and stored without the texts; the verdict of
     the source is joined back to each document.
@@ -101,7 +112,7 @@ def quality_report(docs: DataFrame, host_col: str = "source", max_rate: float =
     hosts = host_verdicts(measured, host_col, max_rate)
     return measured.join(hosts, F.col(host_col).eqNullSafe(F.col("host")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"), "failure_rate")
+        (~F.col("text_failed") & ~F.col("host_failed")).alias("kept"), "failure_rate")
 
 
 def keep_good(docs: DataFrame, host_col: str = "source", max_rate: float = MAX_FAILURE_RATE) -> DataFrame:

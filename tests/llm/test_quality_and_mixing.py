@@ -39,6 +39,28 @@ def test_a_bad_source_takes_its_good_texts_along(spark):
     assert 1000 not in kept and 2000 in kept and kept == {i for i, t, *_ in rows if t == good} - {1000}
 
 
+def test_symbol_junk_and_repeated_lines_go(spark):
+    """The texts are made up for the test, the corrupted ones too."""
+    words = [f"w{i}" for i in range(100)]
+    good = " ".join(words)
+    junk = " ".join(w + "#|" * (i % 2) for i, w in enumerate(words))
+    few_symbols = good + " #*$%&"
+    menu = good + "\nHome" * 4
+    one_repeat = good + "\nHome" * 2
+    docs = documents(spark, [good, junk, few_symbols, menu, one_repeat])
+    report = {r.doc_id: r for r in host_quality.quality_report(docs).collect()}
+    assert not any(r.base_failed for r in report.values())
+    assert {i for i, r in report.items() if r.kept} == {r.doc_id for r in host_quality.keep_good(docs).collect()} == {0, 2, 4}
+
+
+def test_symbol_junk_counts_against_its_source(spark):
+    """The texts are made up for the test, the corrupted ones too."""
+    good = " ".join(f"w{i}" for i in range(60))
+    junk = good.replace("w", "#|")
+    rows = [(i, good, "en", f"s{i % 4}", 1) for i in range(400)] + [(1000 + i, junk if i else good, "en", "farm", 1) for i in range(300)]
+    assert {r.doc_id for r in host_quality.keep_good(spark.createDataFrame(rows, SCHEMA)).collect()} == set(range(400))
+
+
 def test_targets_stop_at_the_cap_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 500), (None, 490)], "source string, source_size long")
     got = {r.source: r.target for r in source_mixing.source_targets(sizes).collect()}
