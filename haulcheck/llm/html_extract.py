@@ -36,6 +36,7 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li ma
 tbody td tfoot th thead tr ul""".split())
 #: Elements closed by the next element of their kind; ``p`` by any block.
 _SELF_CLOSED = frozenset("li dt dd tr td th".split())
+_ARTICLES = frozenset(("article", "main"))
 _BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 _BOILERPLATE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
 comments consent cookie cookies copyright disclaimer disqus footer header login masthead menu modal nav navbar navigation
@@ -51,9 +52,12 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd figcaption".split()
 @dataclass
 class _Element:
     tag: str
-    evidence: float
+    names: list[set[str]]
     parent: "_Element | None"
     depth: int
+    evidence: float = 0.0
+    chars: int = 0
+    mains: int = 0
 
 
 @dataclass
@@ -65,26 +69,69 @@ class Block:
     linked: int = 0
 
 
-def _evidence(tag: str, attributes: str, parent: _Element) -> float:
-    """What an element adds to its text's score, its ancestors included."""
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class, id and role."""
+    return [{p.lower() for p in _PART.findall(name)}
+            for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+
+
+def _evidence(e: _Element, frame: bool) -> float:
+    """What an element adds to its text's score, its ancestors included.
+
+    A name like ``with-sidebar`` can also tell what is beside the text. It counts
+    for nothing on a frame of the main text or next to a content name. A header
+    inside an article is a part of it.
+    """
+    in_article = e.parent.evidence >= _IN_ARTICLE
     own = 0.0
-    if tag in ("article", "main"):
+    if e.tag in _ARTICLES:
         own = _IN_ARTICLE
-    elif tag in _BOILERPLATE_TAGS or (tag == "header" and parent.evidence < _IN_ARTICLE):
+    elif e.tag in _BOILERPLATE_TAGS or (e.tag == "header" and not in_article):
         own = _BOILERPLATE
-    if attributes and tag not in ("html", "body"):
-        names = {p.lower() for m in _NAMES.finditer(attributes) for p in _PART.findall(m[1] or m[2] or m[3] or "")}
-        if tag not in ("article", "main") and names & _BOILERPLATE_NAMES:
-            own = _BOILERPLATE
-        elif names & _CONTENT_NAMES:
+    if e.names:
+        unwanted = _BOILERPLATE_NAMES - {"header"} if in_article else _BOILERPLATE_NAMES
+        bad = [n for n in e.names if n & unwanted]
+        content = any(n & _CONTENT_NAMES and n not in bad for n in e.names)
+        if bad and e.tag not in _ARTICLES:
+            if not frame and (not content or any(n <= unwanted for n in bad)):
+                own = _BOILERPLATE
+        elif content:
             own += _CONTENT_NAME
-    return own + parent.evidence
+    return own + e.parent.evidence
+
+
+def _weigh(page: _Element, elements: list[_Element], blocks: list[Block]) -> None:
+    """Set the evidence of all elements of a page, given in order.
+
+    A frame holds every ``main`` of the page. Without any, it holds every article
+    that is not inside another one or in plain boilerplate, and most of the text;
+    so a list of comments or of related articles is none.
+    """
+    mains, closed = [e for e in elements if e.tag == "main"], set()
+    if not mains:
+        for e in elements:
+            if id(e.parent) in closed:
+                closed.add(id(e))
+            elif e.tag == "article":
+                mains.append(e)
+                closed.add(id(e))
+            elif e.tag in _BOILERPLATE_TAGS or any(n and n <= _BOILERPLATE_NAMES for n in e.names):
+                closed.add(id(e))
+        for b in blocks:
+            b.element.chars += sum(len(p) for p in b.parts if not p.isspace())
+    for e in mains:
+        e.mains = 1
+    for e in reversed(elements):
+        e.parent.mains += e.mains
+        e.parent.chars += e.chars
+    for e in elements:
+        e.evidence = _evidence(e, 0 < len(mains) == e.mains and 2 * e.chars >= page.chars)
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; missing end tags are filled in as browsers do."""
-    top = _Element("", 0.0, None, 0)
-    blocks, link = [Block(top)], False
+    root = top = _Element("", [], None, 0)
+    elements, blocks, link = [], [Block(top)], False
     for m in _TOKEN.finditer(page):
         text = m[5]
         if text is not None:
@@ -107,9 +154,11 @@ def page_blocks(page: str) -> list[Block]:
                 if top.tag == "p" or (top.tag == tag and tag in _SELF_CLOSED):
                     top = top.parent
                 if tag != "hr":
-                    top = _Element(tag, _evidence(tag, m[4], top), top, top.depth + 1)
+                    top = _Element(tag, _names(m[4]) if m[4] and tag not in ("html", "body") else [], top, top.depth + 1)
+                    elements.append(top)
             blocks.append(Block(top))
             link = False
+    _weigh(root, elements, blocks)
     return [b for b in blocks if any(not p.isspace() for p in b.parts)]
 
 

@@ -26,6 +26,23 @@ def test_main_text_leaves_boilerplate_out(tag, end):
     assert html_extract.main_text(page).split("\n") == ["Late & slow", PROSE, "Short.", f"{PROSE} a<b c"]
 
 
+@pytest.mark.parametrize("start", [
+    '<div class="content with-sidebar"><article>', '<div class="with-sidebar"><article>', '<div class="has-comments"><main>',
+    '<div id="page" class="no-ads"><div class="sidebar-right"><article>', '<div class="content with-sidebar"><section>'])
+def test_layout_names_do_not_cost_the_article(start):
+    page = f"""<body class="sidebar"><nav class="menu"><a href="/">Home</a></nav>{start}<header class="entry-header"><h1>Late</h1></header><p>{PROSE}</p>
+<p>{PROSE}</p></article></main></section><div class="comments-area"><article><p>{PROSE}</p></article></div>
+<div class="sidebar"><article><p>{PROSE}</p></article></div></div></div>"""
+    headline = [] if "section" in start else ["Late"]
+    assert html_extract.main_text(page).split("\n") == [*headline, PROSE, PROSE]
+
+
+@pytest.mark.parametrize("name", ["related-posts", "sidebar", "comments", "content comments"])
+def test_articles_beside_the_main_text_stay_out(name):
+    page = f'<div class="post"><p>{PROSE}</p><p>{PROSE}</p></div><div class="{name}"><article><p>{PROSE}</p></article></div>'
+    assert html_extract.main_text(page).split("\n") == [PROSE, PROSE]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<article><p>One two"), (5, "u", "<div " * 3000)]
     got = html_extract.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
