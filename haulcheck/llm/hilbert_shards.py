@@ -13,7 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ..session import store
 from .ordering import with_rank
 
 BITS = 6
@@ -41,15 +43,21 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def text_order(text: Column) -> Column:
-    """A number that sorts like the first six bytes of a text."""
-    return F.conv(F.rpad(F.hex(text), 12, "0"), 16, 10).cast("double")
+def rank_texts(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with each text of a column replaced by its rank among the distinct ones; null stays null."""
+    texts = df.select(F.col(column).alias("_text")).where("_text is not null").distinct()
+    ranks = store(with_rank(texts, "_text").select("_text", F.col("_rank").alias("_text_rank")), "text-ranks").frame
+    return df.join(ranks, F.col(column) == F.col("_text"), "left").withColumn(column, F.col("_text_rank")).drop("_text", "_text_rank")
 
 
 def hilbert_order(df: DataFrame, dimensions: list[Column], bits: int = BITS) -> DataFrame:
-    """``df`` with ``_place`` on the curve through the given numeric columns; nulls come first."""
+    """``df`` with ``_place`` on the curve through the given numeric or text columns; nulls come first."""
     names = [f"_d{i}" for i in range(len(dimensions))]
-    wide = df.withColumns(dict(zip(names, [d.cast("double") for d in dimensions])))
+    wide = df.withColumns(dict(zip(names, dimensions)))
+    for n in names:
+        if isinstance(wide.schema[n].dataType, StringType):
+            wide = rank_texts(wide, n)
+    wide = wide.withColumns({n: F.col(n).cast("double") for n in names})
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = wide.agg(*[F.percentile_approx(n, shares, 10_000) for n in names]).first()
     edges = [np.unique(c or []) for c in cuts]
@@ -81,7 +89,7 @@ def shard_report(docs: DataFrame, shards: int = 8) -> DataFrame:
         "doc_id", "source", "lang",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"))
-    placed = assign_shards(keys, [text_order(F.col("source")), text_order(F.col("lang")), F.col("size")], shards)
+    placed = assign_shards(keys, [F.col("source"), F.col("lang"), F.col("size")], shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulcheck.llm import exact_topk, hilbert_shards, html_extract, url_rules
 
-from .conftest import documents
+from .conftest import SCHEMA, documents
 
 PROSE = "The harvest was late this year, and most of the barges waited for two weeks at the upper lock."
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
@@ -122,6 +122,12 @@ def test_shards_are_even_and_gapless(spark, docs, texts, no_docs):
     assert hilbert_shards.shard_report(no_docs).collect() == []
 
 
+def test_sources_with_a_common_start_get_their_own_shards(spark):
+    rows = [(i, "x", "en", f"crawl-{2020 + i % 8}", 1) for i in range(400)]
+    found = hilbert_shards.shard_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 400 and len({(r.shard, r.doc_id % 8) for r in found}) == 8
+
+
 def test_written_shards_hold_all_columns(spark, texts, tmp_path):
     docs = documents(spark, texts).withColumn("rank", F.lit(1)).withColumn("total", F.lit("x"))
     hilbert_shards.write_shards(docs, [F.col("n_chars")], 3, str(tmp_path / "s"))
