@@ -11,16 +11,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Period:
-    """Half-open reporting period ``[start, end)`` given as ISO dates."""
+    """Half-open reporting period ``[start, end)`` given as ISO dates; None leaves a side open."""
 
-    start: str
-    end: str
+    start: str | None
+    end: str | None
 
 
 # Quarter reported by the three correction reports.
 REPORT_PERIOD = Period("2021-01-01", "2021-04-01")
 # Month covered by the two booking feeds.
 BOOKING_PERIOD = Period("2021-03-01", "2021-04-01")
+# No limit in time.
+ALL_TIME = Period(None, None)
 # Business line the reports are limited to.
 BUSINESS_LINE = 62
 

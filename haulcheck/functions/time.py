@@ -115,13 +115,16 @@ def freshest(*stamps: Column | str) -> Column:
     return F.greatest(*[or_missing(s) for s in stamps])
 
 
-def in_period(ts: Column | str, start: str, end: str) -> Column:
-    """Half-open range test ``start <= ts < end`` against wall-clock literals."""
-    ts = _col(ts)
-    return (ts >= ts_literal(start)) & (ts < ts_literal(end))
+def _between(value: Column, start: Column | None, end: Column | None) -> Column:
+    after = F.lit(True) if start is None else value >= start
+    return after if end is None else after & (value < end)
 
 
-def date_in_period(ts: Column | str, start: str, end: str) -> Column:
-    """Half-open range test on the date of ``ts``."""
-    d = F.to_date(_col(ts))
-    return (d >= F.lit(start).cast("date")) & (d < F.lit(end).cast("date"))
+def in_period(ts: Column | str, start: str | None, end: str | None) -> Column:
+    """Half-open range test ``start <= ts < end`` against wall-clock literals; None leaves a side open."""
+    return _between(_col(ts), *[None if t is None else ts_literal(t) for t in (start, end)])
+
+
+def date_in_period(ts: Column | str, start: str | None, end: str | None) -> Column:
+    """Half-open range test on the date of ``ts``; None leaves a side open."""
+    return _between(F.to_date(_col(ts)), *[None if t is None else F.lit(t).cast("date") for t in (start, end)])

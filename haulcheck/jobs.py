@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (activity, audit, automation_model, booking_table, bookings, charges, events, forecast,
-                    history, ingest, labor, pro_numbers, publishing, quality, scope)
+from .plans import (activity, activity_feed, audit, automation_model, booking_history, booking_table, bookings, charges,
+                    corrections, credit_table, events, forecast, history, ingest, labor, lateness, pro_numbers,
+                    publishing, quality, scope)
 from .session import new_run_dir, warehouse_dir
 from .sources.tables import Tables
 from .streaming import bookings as stream_bookings
@@ -344,3 +345,40 @@ def automated_credit_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def uncredited_manual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.uncredited_manual_changes(Tables(spark, data_dir))
+
+
+def merge_credit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole credit feed as one batch into a new, empty credit table."""
+    return credit_table.merge_credit_feed(Tables(spark, data_dir).credit_feed, new_run_dir(spark, "merge_credit_feed"))
+
+
+def booking_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all booking versions as one batch into a new, empty history."""
+    return booking_history.merge_booking_versions(Tables(spark, data_dir).booking_versions,
+                                                  new_run_dir(spark, "booking_state_history"))
+
+
+def publish_corrected_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the next version of the corrected credits in a new folder."""
+    return corrections.publish_corrected_credits(Tables(spark, data_dir), new_run_dir(spark, "publish_corrected_credits"))
+
+
+def correction_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.correction_overlap(Tables(spark, data_dir))
+
+
+def rebuild_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the activity table of all loads in a new folder."""
+    return activity_feed.refresh_activity_feed(Tables(spark, data_dir), new_run_dir(spark, "rebuild_activity_feed"))
+
+
+def audit_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateness.audit_feed_lateness(Tables(spark, data_dir))
+
+
+def branch_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.branch_hours_anomalies(Tables(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(Tables(spark, data_dir))

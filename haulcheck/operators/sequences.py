@@ -114,3 +114,19 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
         *[same_chunk[k] for k in keys], "_l.*",
         best["t"].alias("_asof_ts"), best["v"].alias("_asof_value"),
     )
+
+
+def greatest_before(events: DataFrame, ts: str, value: str, chunk_seconds: int = 600) -> DataFrame:
+    """For each distinct ``ts``, the greatest ``value`` of all events strictly earlier, as ``_before``.
+
+    This is a running maximum over the whole time order. Events of one instant
+    are reduced first. Each time chunk then has its own running maximum, and only
+    one row per chunk takes part in the one that carries over between chunks.
+    """
+    instants = events.groupBy(ts).agg(F.max(value).alias("_v")).withColumn("_c", _chunk(ts, chunk_seconds))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("_c").agg(F.max("_v").alias("_m")).select(
+        "_c", F.max("_m").over(earlier(Window.orderBy("_c"))).alias("_carried"))
+    inside = F.max("_v").over(earlier(Window.partitionBy("_c").orderBy(ts)))
+    return instants.withColumn("_inside", inside).join(carried, "_c").select(
+        ts, F.greatest("_inside", "_carried").alias("_before"))

@@ -274,30 +274,41 @@ def bounce_rate_by_rep(t: Tables) -> DataFrame:
     return out.withColumn("rate", F.col("bounced_loads") / F.col("loads"))
 
 
-_BOOKING_FILTER = """categoryid = 10 AND actionitemtypeid = 42 AND upper(trim(newvalue)) = 'BOOKED'
+IS_BOOKING_SQL = "categoryid = 10 AND actionitemtypeid = 42 AND upper(trim(newvalue)) = 'BOOKED'"
+_BOOKING_FILTER = f"""{IS_BOOKING_SQL}
   AND CAST(entereddate AS DATE) >= DATE '2021-03-01' AND CAST(entereddate AS DATE) < DATE '2021-04-01'"""
 _AUTOMATED = "CASE WHEN sourcesystemid IN (480, 481, 2209, 2210, 3547, 4194, 5140, 5326, 5391) THEN 1 END"
 
-LOAD_LEVEL_BOOKINGS_SQL = f"""
+
+def load_level_sql(changes: str) -> str:
+    """Load-level bookings among the audit rows that meet the SQL condition ``changes``."""
+    return f"""
 SELECT entityid AS loadnum, enteredbypartycode AS employee, entereddate AS activitydatetime,
        CAST({_AUTOMATED} AS INTEGER) AS isautomated
 FROM order_audit
-WHERE {_BOOKING_FILTER} AND entitytypeid = 2 AND applicationid = 5 AND actiontypeid = 9
+WHERE {changes} AND entitytypeid = 2 AND applicationid = 5 AND actiontypeid = 9
   AND entityid IN (SELECT loadnum FROM load_list)
 QUALIFY row_number() OVER (PARTITION BY entityid, enteredbypartycode, date_trunc('minute', entereddate)
                            ORDER BY entereddate, {_AUTOMATED} IS NOT NULL) = 1
 """
 
-ORDER_LEVEL_BOOKINGS_SQL = f"""
+
+def order_level_sql(changes: str) -> str:
+    """Order-level bookings among the audit rows that meet the SQL condition ``changes``."""
+    return f"""
 SELECT o.ordernum, o.loadnum, a.enteredbypartycode AS employee, a.entereddate AS activitydatetime,
        CAST({_AUTOMATED} AS INTEGER) AS isautomated
 FROM order_audit a JOIN order_list o ON a.entityid = o.ordernum
-WHERE {_BOOKING_FILTER} AND entitytypeid = 1 AND applicationid = 3 AND actiontypeid = 16
+WHERE {changes} AND entitytypeid = 1 AND applicationid = 3 AND actiontypeid = 16
 QUALIFY row_number() OVER (PARTITION BY o.ordernum, o.loadnum, a.enteredbypartycode,
                                         date_trunc('minute', a.entereddate)
                            ORDER BY a.entereddate, {_AUTOMATED} IS NOT NULL) = 1
 """
 
+
+LOAD_LEVEL_BOOKINGS_SQL = load_level_sql(_BOOKING_FILTER)
+ORDER_LEVEL_BOOKINGS_SQL = order_level_sql(_BOOKING_FILTER)
+
 AUDIT_BOOKINGS_SQL = f"""
 WITH both_sides AS (
   SELECT loadnum, employee, activitydatetime, isautomated FROM ({LOAD_LEVEL_BOOKINGS_SQL})

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import config as C
 from ..functions.time import month_start
 from ..operators.report import DURATION
 from ..sources.tables import Tables
@@ -25,6 +26,13 @@ from ..sources.tables import Tables
 SERIES = ["branchid", "branchname", "activity"]
 
 
+def credits_of_line(t: Tables, line: int) -> Tables:
+    """The tables with only the credits of branches of one business line."""
+    branches = t.dim_branch.where(F.col("primarybusinesslineid") == F.lit(line)).select(
+        F.col("branchid").alias("employeebranchid"))
+    return t.with_frames(shipment_activity=t.shipment_activity.join(branches, "employeebranchid", "left_semi"))
+
+
 def monthly_manual_hours(t: Tables, through: dt.date | None = None) -> DataFrame:
     """Manual hours per branch, activity and month, zero-filled, up to the month ``through``
     (default: the last month with a credit)."""
@@ -102,3 +110,94 @@ def forecast_error(t: Tables, month: dt.date, lookback: int = 3, method: str = "
         F.abs(F.col("forecast_hrs") - F.col("actual_hrs")).alias("abs_error"),
         F.abs(F.col("last_hrs") - F.col("actual_hrs")).alias("naive_abs_error"),
     )
+
+
+def rolling_forecasts(monthly: DataFrame, lookback: int = 3, method: str = "average") -> DataFrame:
+    """``forecast_series`` for every month of each series at once, each from the months before it.
+
+    The window of a month ends one month earlier, so no later hours can reach it.
+    The first month of a series has no forecast.
+    """
+    if method not in ("average", "trend"):
+        raise ValueError(f"unknown forecast method {method!r}")
+    x = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy(*SERIES).orderBy("month").rowsBetween(-lookback, -1)
+    rows = monthly.withColumn("_x", x)
+    forecast = F.avg("hrs").over(before)
+    if method == "trend":
+        line = F.regr_intercept("hrs", "_x").over(before) + F.regr_slope("hrs", "_x").over(before) * F.col("_x")
+        forecast = F.when(F.count("hrs").over(before) >= 3, line).otherwise(forecast)
+    return rows.withColumn("forecast_hrs", F.greatest(forecast, F.lit(0.0))).drop("_x")
+
+
+def forecast_backtest(t: Tables, line: int = C.BUSINESS_LINE, lookback: int = 3, method: str = "average") -> DataFrame:
+    """Forecast error per branch of the business line and month, beside that of repeating the last month.
+
+    Every month after a branch's first one is held out in turn.
+    """
+    forecasts = rolling_forecasts(monthly_manual_hours(credits_of_line(t, line)), lookback, method)
+    totals = forecasts.groupBy("branchid", "month").agg(
+        F.sum("hrs").alias("actual_hrs"), F.coalesce(F.sum("forecast_hrs"), F.lit(0.0)).alias("forecast_hrs"))
+    naive = F.lag("actual_hrs").over(Window.partitionBy("branchid").orderBy("month"))
+    error = lambda forecast: F.abs(F.col(forecast) - F.col("actual_hrs"))
+    return totals.withColumn("naive_hrs", naive).where(F.col("naive_hrs").isNotNull()).select(
+        "branchid", "month", "actual_hrs", "naive_hrs", error("naive_hrs").alias("naive_error"),
+        "forecast_hrs", error("forecast_hrs").alias("forecast_error"))
+
+
+def branch_hours_anomalies(t: Tables, line: int = C.BUSINESS_LINE, deviations: float = 3.0,
+                           min_months: int = 3) -> DataFrame:
+    """Months whose manual hours lie more than ``deviations`` standard deviations from the mean of the
+    series' earlier months. Only earlier months count, so a finding never changes later."""
+    before = Window.partitionBy(*SERIES).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rows = monthly_manual_hours(credits_of_line(t, line)).select(
+        "*", F.avg("hrs").over(before).alias("mean_hrs"), F.stddev_samp("hrs").over(before).alias("sd_hrs"),
+        F.count("hrs").over(before).alias("_months"))
+    width = F.col("sd_hrs") * deviations
+    direction = F.when(F.col("hrs") > F.col("mean_hrs") + width, "high").when(
+        F.col("hrs") < F.col("mean_hrs") - width, "low")
+    return rows.where(F.col("_months") >= min_months).select(
+        *SERIES, "month", "hrs", "mean_hrs", "sd_hrs", direction.alias("direction")).where(F.col("direction").isNotNull())
+
+
+_MONTHLY_SQL = """
+credits AS (
+  SELECT a.employeebranchid AS branchid, b.branchname, a.activity,
+         CAST(date_trunc('month', a.activitydatetime) AS DATE) AS month,
+         coalesce(a.activitycycletimeduration, 0) AS minutes
+  FROM shipment_activity a JOIN dim_branch b ON b.branchid = a.employeebranchid AND b.primarybusinesslineid = 62
+  WHERE a.isautomated = false),
+starts AS (SELECT branchid, branchname, activity, min(month) AS first_month FROM credits GROUP BY ALL),
+grid AS (
+  SELECT branchid, branchname, activity, CAST(unnest(generate_series(
+           first_month, (SELECT max(month) FROM credits), INTERVAL 1 MONTH)) AS DATE) AS month FROM starts),
+monthly AS (
+  SELECT g.*, coalesce((SELECT CAST(sum(minutes) AS DOUBLE) FROM credits c WHERE c.branchid = g.branchid
+                        AND c.activity = g.activity AND c.month = g.month), 0) / 60 AS hrs
+  FROM grid g)
+"""
+
+BRANCH_HOURS_ANOMALIES_SQL = f"""
+WITH {_MONTHLY_SQL},
+history AS (
+  SELECT *, avg(hrs) OVER w AS mean_hrs, stddev_samp(hrs) OVER w AS sd_hrs, count(*) OVER w AS months
+  FROM monthly
+  WINDOW w AS (PARTITION BY branchid, activity ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT branchid, branchname, activity, month, hrs, mean_hrs, sd_hrs,
+       CASE WHEN hrs > mean_hrs + 3 * sd_hrs THEN 'high' ELSE 'low' END AS direction
+FROM history WHERE months >= 3 AND abs(hrs - mean_hrs) > 3 * sd_hrs
+"""
+
+FORECAST_BACKTEST_SQL = f"""
+WITH {_MONTHLY_SQL},
+forecasts AS (
+  SELECT *, greatest(avg(hrs) OVER (PARTITION BY branchid, activity ORDER BY month
+                                    ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS forecast
+  FROM monthly),
+totals AS (
+  SELECT branchid, month, sum(hrs) AS actual_hrs, coalesce(sum(forecast), 0) AS forecast_hrs FROM forecasts GROUP BY ALL)
+SELECT branchid, month, actual_hrs, naive_hrs, abs(naive_hrs - actual_hrs) AS naive_error, forecast_hrs,
+       abs(forecast_hrs - actual_hrs) AS forecast_error
+FROM (SELECT *, lag(actual_hrs) OVER (PARTITION BY branchid ORDER BY month) AS naive_hrs FROM totals)
+WHERE naive_hrs IS NOT NULL
+"""

@@ -30,8 +30,9 @@ def _complete_versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(v.toString() for v in found if fs.exists(hadoop.Path(v, "_SUCCESS")))
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``path`` and return that version.
+def publish_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path``, split by ``partition`` if given,
+    and return that version.
 
     Every version has its own folder, and Spark marks it complete after its last
     file. Readers take the newest complete one, so they see the old rows or the
@@ -41,8 +42,12 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     versions = _complete_versions(df.sparkSession, path)
     number = int(versions[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if versions else 1
     version = f"{path.rstrip('/')}/version-{number:09d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    if partition:
+        # Gathers each partition into few files; adaptive execution splits a very large one.
+        df.hint("rebalance", partition).write.partitionBy(partition).parquet(version)
+    else:
+        df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -61,6 +61,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("country", _S), ("postalcode", _S), ("primarybusinesslineid", _I), ("branchsubregion1", _S),
     ),
     "dim_zip": _schema(("zipcode", _S), ("state", _S), ("timezoneutcoffset", _D)),
+    "credit_feed": _schema(
+        ("creditid", _L), ("version", _L), ("operation", _S), ("activity", _S), ("loadnum", _L),
+        ("activitydatetime", _TS), ("employee", _S), ("activitycount", _L),
+        ("activitycycletimeduration", DURATION), ("employeebranchid", _L), ("isautomated", _B),
+        ("changedat", _TS), ("arrivedat", _TS),
+    ),
+    "audit_feed": _schema(
+        ("changeid", _L), ("entityid", _L), ("entitytypeid", _I), ("categoryid", _I), ("applicationid", _I),
+        ("actiontypeid", _I), ("actionitemtypeid", _I), ("sourcesystemid", _I), ("fieldname", _S),
+        ("fieldparent", _S), ("newvalue", _S), ("enteredbypartycode", _S), ("entereddate", _TS),
+        ("arrivedat", _TS),
+    ),
+    "booking_versions": _schema(
+        ("loadnum", _L), ("version", _L), ("changedat", _TS), ("bookeddate", _TS), ("bookedby", _S),
+        ("bounced", _B), ("bouncedcode", _S), ("driverinfodate", _TS),
+    ),
 }
 
-TABLES = tuple(SCHEMAS)
+# Tables of deliveries: the same change may arrive more than once, late and out of order.
+FEEDS = ("credit_feed", "audit_feed", "booking_versions")
+TABLES = tuple(name for name in SCHEMAS if name not in FEEDS)

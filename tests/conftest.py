@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from haulcheck.sources.schemas import TABLES
+from haulcheck.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -45,7 +45,7 @@ def odd_dir() -> str:
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
