@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import (exact_topk, hilbert_shards, host_quality, html_extract, minhash_dedup, packing, source_mixing,
-               substring_dedup, token_blocks, url_rules)
+from . import (exact_topk, hilbert_shards, host_quality, html_extract, minhash_dedup, packing, phrases,
+               source_mixing, substring_dedup, token_blocks, url_rules)
 from .tokens import share_tokenizer
 
 #: Host, path and verdict of the url rules in force.
@@ -78,3 +78,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of at most 1024 tokens."""
     return packing.packing_report(_read(spark, data_dir, "documents"),
                                   share_tokenizer(spark, "byte_bpe_50k.json"), end_id=0)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_read(spark, data_dir, "documents"), least=30, longest=4, top=2000)
