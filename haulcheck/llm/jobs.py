@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from . import (exact_topk, hilbert_shards, host_quality, html_extract, minhash_dedup, packing, phrases,
-               source_mixing, substring_dedup, token_blocks, url_rules)
+               source_mixing, substring_dedup, token_blocks, token_counts, url_rules)
 from .tokens import share_tokenizer
 
 #: Host, path and verdict of the url rules in force.
@@ -83,3 +83,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.collocations(_read(spark, data_dir, "documents"), least=30, longest=4, top=2000)
+
+
+def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
+    return token_counts.count_tokens(_read(spark, data_dir, "documents"), share_tokenizer(spark, "byte_bpe_50k.json"),
+                                     limit=1024)
