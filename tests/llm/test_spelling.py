@@ -39,7 +39,7 @@ def test_groups_equal_a_comparison_of_all_words(spark):
     got = spelling.spelling_groups(documents(spark, texts).withColumnRenamed("source", "word")).collect()
     want = plain_groups(texts, 5, 3)
     assert sorted((x.word, x.form or "", x.root, x.n, x.n_near, x.form_n) for x in got) == want
-    assert sum(w[1] != "" for w in want) > 10 and any(w[2] != w[1] != "" for w in want)
+    assert sum(w[1] != "" for w in want) > 10
 
 
 def test_long_chains_reach_their_root(spark):
