@@ -14,7 +14,9 @@ needed. That costs time, and changes no count.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,47 +27,72 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import StoredTable, shared_dir, store
-from .words import WordHashes, mix
+from .words import mix
 
 #: Ends a piece. This byte occurs in no UTF-8 text.
 _BREAK = b"\xff"
-_FOLD = bytes(255 if chr(b) in ".,;:!?" or 10 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_FOLD = bytes(255 if chr(b) in ".,;:!?" or 10 <= b <= 13 else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b
+              for b in range(256))
 _NEVER = 255
 _SLOT_BITS = 24
+#: Bytes of text that a task gathers before it counts, and that it hashes at once.
+_HELD, _BLOCK = 16_000_000, 4_000_000
 _COUNTS = "h long, tag int, n long"
-_PHRASES = "h long, lang string, words int, phrase string, heads array<long>, tails array<long>"
-
-
-def _tokens(text: str) -> list[bytes]:
-    """The words of a text in lower case, with a break after each piece."""
-    return (text.encode().translate(_FOLD) + _BREAK).replace(_BREAK, b" \xff ").split()
+_PHRASES = "h long, phrase string, heads array<long>, tails array<long>"
+_BASE = 0x5851F42D4C957F2D
+_LETTERS = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
 
 
 def _seed(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh3_64_intdigest(lang.encode(), seed=1))
 
 
-def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[list, list]]:
-    """Languages and token lists of successive documents, about ``size`` words at a time."""
-    langs, texts, held = [], [], 0
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """Language and joined texts of many documents, in lower case and with a break after each piece."""
+    texts, held = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            tokens = _tokens(text)
-            langs.append(lang)
-            texts.append(tokens)
-            held += len(tokens)
-            if held >= size:
-                yield langs, texts
-                langs, texts, held = [], [], 0
-    if texts:
-        yield langs, texts
-
-
-def _word_hashes(langs: list[str], texts: list[list[bytes]], known: WordHashes) -> np.ndarray:
-    """One hash per token, different in each language; 0 for a break."""
-    hashes = np.concatenate([known.of(t) for t in texts])
-    seeds = np.repeat(np.array([_seed(lang) for lang in langs], np.uint64), [len(t) for t in texts])
-    return np.where(hashes == known[_BREAK], np.uint64(0), mix(hashes ^ seeds) | np.uint64(1))
+            texts[lang].append(text.encode())
+            held += len(texts[lang][-1])
+            if held >= _HELD:
+                yield from ((lang, _BREAK.join(found).translate(_FOLD)) for lang, found in texts.items())
+                texts, held = defaultdict(list), 0
+    yield from ((lang, _BREAK.join(found).translate(_FOLD)) for lang, found in texts.items())
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(size, base, np.uint64))
+
+
+def _block_words(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word; a break between two words is a word with hash 0."""
+    data = np.frombuffer(block, np.uint8)
+    breaks = data == 255
+    edges = np.flatnonzero(np.diff((data == 32) | breaks, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    size = max(_BLOCK, len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * _powers(_BASE, size)[: len(data)])])
+    # The inverse power of its place makes a word's sum the same everywhere.
+    hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts]
+    seen = np.concatenate([np.zeros(1, np.int64), np.cumsum(breaks)])
+    at = np.flatnonzero(np.diff(seen[starts], prepend=0, append=seen[-1]))
+    return np.insert(mix(hashes) | np.uint64(1), at, 0), np.insert(starts, at, 0), np.insert(ends, at, 0)
+
+
+def _words(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_block_words`` of a text of any length, with other hashes in each language."""
+    parts, at = [], 0
+    while at < len(text):
+        end = len(text) if len(text) - at <= _BLOCK else text.rfind(b" ", at, at + _BLOCK)
+        if end <= at:
+            end = text.find(b" ", at + _BLOCK)
+            end = len(text) if end < 0 else end
+        hashes, starts, ends = _block_words(text[at:end])
+        parts.append((hashes, starts + at, ends + at))
+        at = end
+    hashes, starts, ends = (np.concatenate(x) for x in zip(*parts))
+    return np.where(hashes == 0, hashes, mix(hashes ^ _seed(lang)) | np.uint64(1)), starts, ends
 
 
 def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -91,18 +118,24 @@ def _active(words: np.ndarray, since: np.ndarray, step: int, shards: int, longes
         reached = np.where(start <= step, since[_slot(phrase)], _NEVER)
 
 
+def _tally(hashes: np.ndarray, tag: int) -> pd.DataFrame:
+    """How often each hash occurs."""
+    hashes = np.sort(hashes)
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    return pd.DataFrame({"h": hashes[first].view(np.int64), "tag": tag, "n": np.diff(first, append=len(hashes))})
+
+
 def _count(since: Broadcast, step: int, shards: int, longest: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for langs, texts in _chunks(batches, 2_000_000):
+        for lang, text in _gathered(batches):
+            words = _words(text, lang)[0]
             if step < shards:
-                sizes = pd.Series([sum(t != _BREAK for t in tokens) for tokens in texts]).groupby(langs).sum()
-                yield pd.DataFrame({"h": [int(_seed(x).astype(np.int64)) for x in sizes.index], "tag": 0, "n": sizes.values})
-            words = _word_hashes(langs, texts, known)
-            del texts
+                yield pd.DataFrame({"h": _seed(lang).reshape(1).view(np.int64), "tag": 0, "n": np.count_nonzero(words)})
             for k, hashes, start in _active(words, since.value, step, shards, longest):
-                h, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pd.DataFrame({"h": h.view(np.int64), "tag": start[first].astype(np.int32) * 8 + k, "n": n})
+                for first in range(max(0, step - shards + 1), step + 1):
+                    same = hashes[start == first]
+                    if len(same):
+                        yield _tally(same, first * 8 + k)
 
     return run
 
@@ -132,7 +165,7 @@ def _sharded(docs: DataFrame, shards: int) -> StoredTable:
     return StoredTable(spark.read.schema(rows.schema).parquet(path), path)
 
 
-def count_phrases(texts: DataFrame, least: int, longest: int = 4, shards: int = 4) -> StoredTable:
+def count_phrases(texts: DataFrame, least: int, longest: int = 4, shards: int = 2) -> StoredTable:
     """Count words and all phrases of up to ``longest`` words found ``least`` times or more.
 
     ``texts`` has the columns ``lang, text, shard``. The result has a hash per
@@ -165,50 +198,60 @@ def count_phrases(texts: DataFrame, least: int, longest: int = 4, shards: int =
 
 def _spell(wanted: Broadcast, longest: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, seen = WordHashes(), set()
-        for langs, texts in _chunks(batches, 250_000):
-            words = _word_hashes(langs, texts, known)
-            lang_of = np.repeat(np.arange(len(langs)), [len(t) for t in texts])
-            tokens = [token for text in texts for token in text]
+        seen = np.zeros(0, np.uint64)
+        for lang, text in _gathered(batches):
+            words, starts, ends = _words(text, lang)
             by_size, inside, rows = [words], words != 0, []
+            signed = [words.view(np.int64)]
             for k in range(2, longest + 1):
                 by_size.append(_longer(by_size[-1][:-1], words[k - 1 :]))
+                signed.append(by_size[-1].view(np.int64))
                 inside = inside[:-1] & (words[k - 1 :] != 0)
                 at = np.flatnonzero(inside & wanted.value[_slot(by_size[-1])])
-                for h, i in zip(*[x.tolist() for x in np.unique(by_size[-1][at], return_index=True)]):
-                    if h in seen:
-                        continue
-                    seen.add(h)
-                    i = int(at[i])
-                    signed = lambda j, start: int(by_size[j - 1][start].astype(np.int64))
-                    rows.append((signed(k, i), langs[lang_of[i]], k, b" ".join(tokens[i : i + k]).decode(),
-                                 [signed(j, i) for j in range(1, k)], [signed(k - j, i + j) for j in range(1, k)]))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _PHRASES.split(", ")])
+                found, first = np.unique(by_size[-1][at], return_index=True)
+                new = ~np.isin(found, seen)
+                seen = np.concatenate([seen, found[new]])
+                for i in at[first[new]].tolist():
+                    phrase = b" ".join(text[starts[i] : ends[i + k - 1]].split()).decode()
+                    rows.append((signed[k - 1][i], phrase, [signed[j - 1][i] for j in range(1, k)],
+                                 [signed[k - j - 1][i + j] for j in range(1, k)]))
+            yield pd.DataFrame(rows, columns=["h", "phrase", "heads", "tails"]).assign(lang=lang)
 
     return run
 
 
-def phrase_table(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 4) -> tuple[DataFrame, DataFrame]:
+def _spelled(texts: DataFrame, frequent: DataFrame, longest: int, shards: int) -> DataFrame:
+    """Text and parts of each phrase in ``frequent``. Nearly all occur in the first shard; the others are read for the rest."""
+    spark, found, missing = texts.sparkSession, [], frequent.select("h", "tag", "n")
+    for shard in range(shards):
+        wanted = spark.sparkContext.broadcast(_new_slots(missing, 0, longest + 1))
+        rows = texts.where(F.col("shard") == shard).select("lang", "text").mapInPandas(
+            _spell(wanted, longest), f"{_PHRASES}, lang string")
+        # Every task spells a phrase once.
+        once = rows.join(missing, "h", "left_semi").groupBy("h").agg(
+            F.min(F.struct("lang", "phrase", "heads", "tails")).alias("p")).select("h", "p.*")
+        found.append(store(once, "phrases").frame)
+        missing = missing.join(found[-1], "h", "left_anti")
+        if missing.isEmpty():
+            break
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def phrase_table(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases with their text and count ``a``, and the counts that they are judged by.
 
     Each phrase has the hashes of its beginnings (``heads``) and of what follows them (``tails``).
     """
     texts = _sharded(docs, shards)
     counts = count_phrases(texts.frame, least, longest, shards).frame
-    frequent = counts.where((F.col("tag") % 8 > 1) & (F.col("n") >= least)).select("h", F.col("n").alias("a"))
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        _new_slots(counts.where(F.col("tag") % 8 > 1), least, longest + 1))
-    spelled = texts.frame.select("lang", "text").mapInPandas(_spell(wanted, longest), _PHRASES)
-    # Each task spells a phrase once; the hash decides which are wanted.
-    once = spelled.join(frequent.select("h"), "h", "left_semi").groupBy("h").agg(
-        F.min(F.struct("lang", "words", "phrase", "heads", "tails")).alias("p")).select("h", "p.*")
-    phrases = store(once.join(frequent, "h"), "phrases").frame
+    frequent = counts.where((F.col("tag") % 8 > 1) & (F.col("n") >= least))
+    phrases = _spelled(texts.frame, frequent, longest, shards).join(frequent.select("h", F.col("n").alias("a")), "h")
     texts.discard()
     return phrases, counts
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80,
-                 shards: int = 4) -> DataFrame:
+                 shards: int = 2) -> DataFrame:
     """The phrases of each language whose parts are most often found together.
 
     A phrase is cut where its parts belong together least: there its score, the
@@ -229,7 +272,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     score = F.expr("cast(a as decimal(20)) * 2000000 div (l + r)")
     weakest = cuts.groupBy("h").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("c")).select("h", "c.*")
     # The longest phrases around a phrase are found no more often than those with one word more.
-    around = phrases.where(F.col("words") > 2).select(
+    around = phrases.where(F.size("heads") > 1).select(
         F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1))).alias("h"), "a").groupBy("h").agg(
         F.max("a").alias("longer"))
     free = phrases.join(around, "h", "left").where(
