@@ -36,7 +36,7 @@ _FOLD = bytes(255 if chr(b) in ".,;:!?" or 10 <= b <= 13 else 32 if b == 9 else
 _NEVER = 255
 _SLOT_BITS = 24
 #: Bytes of text that a task gathers before it counts, and that it hashes at once.
-_HELD, _BLOCK = 16_000_000, 4_000_000
+_HELD, _BLOCK = 6_000_000, 250_000
 _COUNTS = "h long, tag int, n long"
 _PHRASES = "h long, phrase string, heads array<long>, tails array<long>"
 _BASE = 0x5851F42D4C957F2D
