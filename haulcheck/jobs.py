@@ -323,15 +323,15 @@ def stream_hourly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_close_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_close_flags")
-    finish(*stream_flags.start_close_flags(spark, table_glob(data_dir, "load_problem_log"),
-                                           Tables(spark, data_dir), out))
+    finish(stream_flags.start_close_flags(spark, table_glob(data_dir, "load_problem_log"),
+                                          Tables(spark, data_dir), out))
     return stream_flags.read_close_flags(spark, out)
 
 
 def stream_upload_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_upload_flags")
-    finish(*stream_flags.start_upload_flags(spark, table_glob(data_dir, "shipment_activity"),
-                                            table_glob(data_dir, "order_audit"), out))
+    finish(stream_flags.start_upload_flags(spark, table_glob(data_dir, "shipment_activity"),
+                                           table_glob(data_dir, "order_audit"), out))
     return stream_flags.read_upload_flags(spark, out)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm
 from ..functions.time import ts_literal
-from ..sources.partitions import PARTS, among, merge_by_key, part_column, part_of, read_parts, replace_partitions
+from ..sources.partitions import (PARTS, among, finish_replacements, merge_by_key, part_column, part_of, read_parts,
+                                  replace_partitions)
 from ..sources.schemas import SCHEMAS
 
 VERSION_COLUMNS = SCHEMAS["booking_versions"].names
@@ -54,6 +55,7 @@ def merge_booking_versions(batch: DataFrame, path: str, parts: int = PARTS) -> D
     """
     spark, column = batch.sparkSession, part_column(parts)
     batch = batch.select(*VERSION_COLUMNS)
+    finish_replacements(spark, f"{path}/history")
     touched = merge_by_key(batch, f"{path}/versions", "loadnum", distinct_versions, parts)
     versions = read_parts(spark, f"{path}/versions", batch, column).where(among(column, touched))
     states = booking_states(versions)

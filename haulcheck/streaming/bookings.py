@@ -1,18 +1,15 @@
 """Booking feeds maintained from the order-audit stream.
 
 ``start_booking_feed`` keeps the audit-log booking feed current as audit rows
-arrive, out of order included. Each micro-batch reduces its booking changes to
-the earliest change per load (or order and load), actor and minute and appends
-those partial minima; the feed is the minimum over all partials, which is the
-same as computing it over all rows at once, and a replayed batch only repeats
-rows that the minimum absorbs. With ``allowed_lateness`` set, the minute groups
-are instead finalised by an event-time watermark and rows arriving later than
-the bound are dropped.
-
-``start_hourly_bookings`` counts booking changes per hour and source class the
-same way: each micro-batch appends its counts tagged with its batch id, and the
-table sums one copy of each batch's counts. With a lateness bound, hours are
-appended once the watermark passes them.
+arrive, out of order included. Each micro-batch is reduced to the earliest
+change per load (or order and load), actor and minute. These minima are kept, and
+the feed is renewed for the days that they touch, since an earlier change may
+replace a booking that was already written. With ``allowed_lateness`` set, minutes
+are finalised by an event-time watermark and rows arriving later are dropped.
+
+``start_hourly_bookings`` counts booking changes per hour and source class. Late
+rows correct the counts of their day. With a lateness bound, each hour is written
+once, when the watermark has passed it.
 """
 
 from __future__ import annotations
@@ -28,9 +25,12 @@ from ..functions.text import norm
 from ..functions.time import epoch_micros, truncate_hour, truncate_minute
 from ..operators.filters import code_filter
 from ..plans.bookings import audit_feed, booking_changes
-from .common import each_batch, read_if_present, table_stream
+from .common import each_batch, keep_batch, read_result, renew, table_stream
 
 FEED_KEYS = ["level", "ordernum", "loadnum", "employee", "minute"]
+FEED = ("loadnum bigint, activity string, activitydatetime timestamp_ntz, activitycount int, employee string, "
+        "isautomated int, loadbasedactivity int, sourceasofts timestamp_ntz")
+HOURS = "hour timestamp_ntz, class string, changes bigint"
 
 
 def with_event_time(audit: DataFrame, lateness: str) -> DataFrame:
@@ -78,43 +78,38 @@ def _earliest() -> F.Column:
     )).alias("first")
 
 
+def _feed(minima: DataFrame) -> DataFrame:
+    """Feed rows of whole days from all minima kept for them."""
+    firsts = minima.groupBy(*FEED_KEYS).agg(F.min("first").alias("first"))
+    candidates = firsts.select(
+        "loadnum", "employee", F.col("first.t").alias("activitydatetime"),
+        F.col("first.isautomated").cast("int").alias("isautomated"),
+    ).distinct()
+    return audit_feed(candidates).withColumn("day", F.to_date("activitydatetime"))
+
+
 def start_booking_feed(spark: SparkSession, audit_source: str, load_list: DataFrame,
                        order_list: DataFrame, out_dir: str, period: Period = C.BOOKING_PERIOD,
                        allowed_lateness: str | None = None, continuous: bool = False,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append per-batch earliest bookings to ``out_dir/partials``."""
+    """Keep the booking feed in ``out_dir/feed``, by day."""
     audit = table_stream(spark, audit_source, "order_audit", max_files_per_trigger)
-    checkpoint = f"{out_dir}/_checkpoint"
+    minute = truncate_minute("entereddate").alias("minute")
     if allowed_lateness:
-        rows = booking_rows(with_event_time(audit, allowed_lateness), load_list, order_list, period,
-                            keep=["_event"])
-        groups = rows.groupBy(F.window("_event", "1 minute"), *FEED_KEYS[:-1],
-                              truncate_minute("entereddate").alias("minute")).agg(_earliest())
-        final = groups.select(*FEED_KEYS, "first")
-        return each_batch(final, lambda b, _: b.write.mode("append").parquet(f"{out_dir}/partials"),
-                          checkpoint, continuous)
-
-    rows = booking_rows(audit, load_list, order_list, period).withColumn(
-        "minute", truncate_minute("entereddate"))
+        rows = booking_rows(with_event_time(audit, allowed_lateness), load_list, order_list, period, keep=["_event"])
+        rows = rows.groupBy(F.window("_event", "1 minute"), *FEED_KEYS[:-1], minute).agg(_earliest())
+    else:
+        rows = booking_rows(audit, load_list, order_list, period).select("*", minute)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*FEED_KEYS).agg(_earliest()).write.mode("append").parquet(f"{out_dir}/partials")
+        minima = batch.select(*FEED_KEYS, "first") if allowed_lateness else batch.groupBy(*FEED_KEYS).agg(_earliest())
+        renew(_feed, minima.withColumn("day", F.to_date("minute")), out_dir, "feed", "day", batch_id)
 
-    return each_batch(rows, step, checkpoint, continuous)
+    return each_batch(rows, step, f"{out_dir}/_checkpoint", continuous)
 
 
 def read_booking_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The feed: manual earliest bookings over all partial minima written so far."""
-    partials = read_if_present(spark, f"{out_dir}/partials")
-    if partials is None:
-        return audit_feed(spark.createDataFrame(
-            [], "loadnum bigint, employee string, activitydatetime timestamp_ntz, isautomated int"))
-    firsts = partials.groupBy(*FEED_KEYS).agg(F.min("first").alias("first"))
-    candidates = firsts.select(
-        "loadnum", "employee", F.col("first.t").alias("activitydatetime"),
-        F.col("first.isautomated").cast("int").alias("isautomated"),
-    ).distinct()
-    return audit_feed(candidates)
+    return read_result(spark, f"{out_dir}/feed", FEED)
 
 
 def hourly_rows(audit: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -128,35 +123,23 @@ def hourly_rows(audit: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def start_hourly_bookings(spark: SparkSession, audit_source: str, out_dir: str,
                           allowed_lateness: str | None = None, continuous: bool = False,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append booking-change counts per hour and class to ``out_dir/partials``."""
+    """Keep booking-change counts per hour and class in ``out_dir/hours``, by day."""
     audit = table_stream(spark, audit_source, "order_audit", max_files_per_trigger)
-    checkpoint = f"{out_dir}/_checkpoint"
-
-    def write(counts: DataFrame, batch_id: int) -> None:
-        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{out_dir}/partials")
-
+    hour, count = truncate_hour("entereddate").alias("hour"), F.count(F.lit(1)).alias("changes")
+    with_day = lambda rows: rows.withColumn("day", F.to_date("hour"))
     if allowed_lateness:
         rows = hourly_rows(with_event_time(audit, allowed_lateness), keep=["_event"])
-        hours = rows.groupBy(F.window("_event", "1 hour"), truncate_hour("entereddate").alias("hour"),
-                             "class").agg(F.count(F.lit(1)).alias("changes")).select("hour", "class", "changes")
-        return each_batch(hours, write, checkpoint, continuous)
-
-    rows = hourly_rows(audit).withColumn("hour", truncate_hour("entereddate"))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("hour", "class").agg(F.count(F.lit(1)).alias("changes")), batch_id)
+        hours = rows.groupBy(F.window("_event", "1 hour"), hour, "class").agg(count).select("hour", "class", "changes")
+        step = lambda batch, n: keep_batch(with_day(batch), f"{out_dir}/hours", "day", n)
+        return each_batch(hours, step, f"{out_dir}/_checkpoint", continuous)
 
-    return each_batch(rows, step, checkpoint, continuous)
+    total = lambda counts: with_day(counts.groupBy("hour", "class").agg(F.sum("changes").cast("long").alias("changes")))
+    step = lambda batch, n: renew(total, with_day(batch.groupBy("hour", "class").agg(count)), out_dir, "hours", "day", n)
+    return each_batch(hourly_rows(audit).select("*", hour), step, f"{out_dir}/_checkpoint", continuous)
 
 
 def read_hourly_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Changes per hour and class: one copy of every batch's counts, summed."""
-    partials = read_if_present(spark, f"{out_dir}/partials")
-    if partials is None:
-        return spark.createDataFrame([], "hour timestamp_ntz, class string, changes bigint")
-    once = partials.select("batch", "hour", "class", "changes").distinct()
-    return once.groupBy("hour", "class").agg(F.sum("changes").cast("long").alias("changes"))
+    return read_result(spark, f"{out_dir}/hours", HOURS)
 
 
 STREAM_HOURLY_BOOKINGS_SQL = """

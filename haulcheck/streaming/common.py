@@ -6,21 +6,22 @@ stopped: files already processed are not read again, and a micro-batch cut
 short by a failure is replayed with the same input. Outputs are written so a
 replayed micro-batch cannot change the result:
 
-* stateless landings use Spark's file sink, whose commit log makes each file
-  appear exactly once;
-* per-batch partial results are written so that a replay only adds identical
-  rows or newer revisions, and the reading side folds them (minimum, distinct
-  per batch, latest revision).
+* ``keep_batch`` keeps what a micro-batch brought in partitions that carry its
+  number, so a replay writes over its own first attempt;
+* ``renew`` then recomputes the touched partitions of the result table from all
+  that is kept for them. The result is a plain Parquet table that holds the
+  answer for everything processed so far, however late or out of order it came.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.partitions import among, finish_replacements, has_table, replace_partitions
 from ..sources.schemas import SCHEMAS
 
 
@@ -44,13 +45,35 @@ def trigger_args(continuous: bool, interval: str = "1 minute") -> dict:
     return {"processingTime": interval} if continuous else {"availableNow": True}
 
 
-def land(rows: DataFrame, path: str, checkpoint: str, continuous: bool = False,
-         partition: str | None = None) -> StreamingQuery:
-    """Append the rows of a stateless stream to the Parquet folder ``path`` exactly once."""
-    w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if partition:
-        w = w.partitionBy(partition)
-    return w.trigger(**trigger_args(continuous)).start(path)
+def keep_batch(rows: DataFrame, path: str, column: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch to the table at ``path``, by ``column`` and batch number."""
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).hint("rebalance", column)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, "batch").parquet(path))
+
+
+def kept_rows(like: DataFrame, path: str, column: str, values: list) -> DataFrame:
+    """All rows with the columns of ``like`` that micro-batches have kept for the partitions ``values``."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).where(among(column, values)).select(
+        *like.columns)
+
+
+def renew(result: Callable[[DataFrame], DataFrame], rows: DataFrame, out_dir: str, table: str, column: str,
+          batch_id: int) -> None:
+    """Keep the rows of a micro-batch in ``out_dir/kept`` and renew ``out_dir/table`` where they belong.
+
+    ``result`` computes whole partitions of the table from all rows kept for them.
+    """
+    finish_replacements(rows.sparkSession, f"{out_dir}/{table}")
+    touched = [r[0] for r in rows.select(column).distinct().collect()]
+    if touched:
+        keep_batch(rows, f"{out_dir}/kept", column, batch_id)
+        replace_partitions(result(kept_rows(rows, f"{out_dir}/kept", column, touched)), f"{out_dir}/{table}", column, touched)
+
+
+def read_result(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A result table with the given columns; empty if no micro-batch has written it yet."""
+    empty = spark.createDataFrame([], columns)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if has_table(spark, path) else empty
 
 
 def each_batch(rows: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
@@ -71,23 +94,3 @@ def finish(*queries: StreamingQuery) -> None:
     """Wait until queries started with ``availableNow`` have processed all their input."""
     for q in queries:
         q.awaitTermination()
-
-
-def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.option("basePath", path).parquet(path)
-        df.schema  # resolves the listing
-        return df
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
-def revision_stamp(batch_id: int) -> tuple[int, int]:
-    """Order of a write of micro-batch ``batch_id``: later batches, then later attempts, win."""
-    return batch_id, time.time_ns()

@@ -1,10 +1,10 @@
-"""Landing credit files: validate, quarantine and append each new credit row exactly once.
+"""Landing credit files: validate, quarantine and add each new credit row exactly once.
 
-New ``shipment_activity`` files are validated as in the batch ingestion. The
-target table is partitioned by credit date; each micro-batch inserts only the
-rows the target does not hold yet, looking only at the dates the batch
-touches. That makes a replayed batch, a file landed twice under another name
-and a repeat across files all add nothing.
+New ``shipment_activity`` files are validated as in the batch ingestion. The raw
+rows are kept by credit date, and each micro-batch renews the clean table and the
+quarantine for the dates that it touches. A replayed batch, a file landed twice
+under another name and a repeat across files therefore add nothing, while two
+raw rows that differ only in padding stay two rows.
 """
 
 from __future__ import annotations
@@ -13,44 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.ingest import MAX_RECORDS_PER_FILE, clean_shipment_activity, shipment_activity_rejects
-from .common import each_batch, read_if_present, table_stream
+from ..plans.ingest import clean_shipment_activity, shipment_activity_rejects
+from ..sources.partitions import finish_replacements, replace_partitions
+from ..sources.schemas import SCHEMAS
+from .common import each_batch, keep_batch, kept_rows, table_stream
 
-
-def insert_absent(rows: DataFrame, path: str, partition: str | None = None) -> None:
-    """Append the distinct rows of ``rows`` that the table at ``path`` does not hold yet.
-
-    With a partition column only the partitions present in ``rows`` are read
-    back (the list of dates of one micro-batch is small), so the check costs
-    the size of the touched dates, not of the whole table.
-    """
-    rows = rows.distinct()
-    existing = read_if_present(rows.sparkSession, path, rows.schema)
-    if existing is not None:
-        if partition:
-            values = [r[0] for r in rows.select(partition).distinct().collect()]
-            existing = existing.where(F.col(partition).isin(values))
-        rows = rows.subtract(existing.select(*rows.columns))
-    w = rows.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if partition:
-        w = w.partitionBy(partition)
-    w.parquet(path)
+DATE = "activitydate"
 
 
 def start_activity_files(spark: SparkSession, landing: str, out_dir: str, continuous: bool = False,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Watch ``landing`` for credit files; clean rows go to ``out_dir/clean`` by
-    ``activitydate``, invalid rows with their reason to ``out_dir/quarantine``."""
-    source = table_stream(spark, landing, "shipment_activity", max_files_per_trigger)
+    """Watch ``landing`` for credit files; clean rows go to ``out_dir/clean``, invalid rows with their
+    reason to ``out_dir/quarantine``, both by ``activitydate``."""
+    source = table_stream(spark, landing, "shipment_activity", max_files_per_trigger).withColumn(
+        DATE, F.to_date("activitydatetime"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(clean_shipment_activity(batch), f"{out_dir}/clean", "activitydate")
-        insert_absent(shipment_activity_rejects(batch), f"{out_dir}/quarantine")
+        for table in ("clean", "quarantine"):
+            finish_replacements(spark, f"{out_dir}/{table}")
+        dates = [r[0] for r in batch.select(DATE).distinct().collect()]
+        if not dates:
+            return
+        keep_batch(batch, f"{out_dir}/kept", DATE, batch_id)
+        raw = kept_rows(batch, f"{out_dir}/kept", DATE, dates).drop(DATE)
+        replace_partitions(clean_shipment_activity(raw), f"{out_dir}/clean", DATE, dates)
+        replace_partitions(shipment_activity_rejects(raw.distinct()).withColumn(DATE, F.to_date("activitydatetime")),
+                           f"{out_dir}/quarantine", DATE, dates)
 
     return each_batch(source, step, f"{out_dir}/_checkpoint", continuous)
 
 
 def read_credit_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.option("basePath", f"{out_dir}/clean").parquet(f"{out_dir}/clean")
-    cols = [c for c in df.columns if c != "activitydate"]
-    return df.select(*cols, F.col("activitydate").cast("date").alias("activitydate"))
+    schema = clean_shipment_activity(spark.createDataFrame([], SCHEMAS["shipment_activity"])).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/clean")

@@ -1,23 +1,18 @@
 """Correction flags kept current while their inputs stream in.
 
-Close side-effect flags: problem-log rows are landed exactly once, then a
-second stream over the landed rows recomputes the flags of every load a
-micro-batch touches, from all landed rows of those loads. A later update can
-take the flag from an earlier one, so each recomputation is written as a new
-revision of the load's rows; the flag table shows the latest revision per load.
-The flag of an update depends only on the updates of its own load, so
-recomputing the touched loads is enough.
-
-Upload flags: manual charge credits and uploader buckets are landed exactly
-once from their two streams; the flag table joins them when read, so a credit
-landed before its upload is flagged as soon as the upload has landed.
+Close side-effect flags: a later update can take the flag from an earlier one of
+the same load, so each micro-batch renews the flags of the loads that it touches.
+Log and flags are split by a hash of the load, and nothing else is read.
+
+Upload flags: credits and uploads arrive in either order, in one query over both
+streams. Both match only at the same instant, so a micro-batch renews the flags of
+the days that it touches, whichever side is late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import config as C
@@ -27,95 +22,59 @@ from ..operators.filters import manual_credits
 from ..operators.matching import flag_bucket_match
 from ..plans.charges import upload_rows
 from ..plans.events import close_side_effect_flags
-from ..sources.schemas import SCHEMAS
+from ..sources.partitions import PARTS, part_column, part_of
 from ..sources.tables import Tables
-from .common import each_batch, finish, land, read_if_present, revision_stamp, table_stream
+from .common import each_batch, read_result, renew, table_stream
 
-FLAG_COLUMNS = ["loadnum", "entereddatetime", "actor", "code", "flag"]
+CLOSE_FLAGS = "loadnum bigint, entereddatetime timestamp_ntz, actor string, code string, flag int"
+UPLOAD_FLAGS = "loadnum bigint, activitydatetime timestamp_ntz, employee string, flag int"
 
 
 def start_close_flags(spark: SparkSession, log_source: str, static: Tables, out_dir: str,
                       line: int = C.BUSINESS_LINE, continuous: bool = False,
-                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Land problem-log rows in ``out_dir/log`` and write flag revisions of the touched loads
-    to ``out_dir/revisions``. ``static`` gives the other tables of the flag rule."""
-    landed_dir = f"{out_dir}/log"
-    landing = land(table_stream(spark, log_source, "load_problem_log", max_files_per_trigger),
-                   landed_dir, f"{out_dir}/_checkpoint/log", continuous)
-    if continuous:
-        landing.processAllAvailable()
-    else:
-        finish(landing)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("loadnum").distinct()
-        log = spark.read.schema(SCHEMAS["load_problem_log"]).parquet(landed_dir).join(
-            touched, "loadnum", "left_semi")
+                      max_files_per_trigger: int | None = None, parts: int = PARTS) -> StreamingQuery:
+    """Keep the flags of all problem updates in ``out_dir/flags``. ``static`` gives the other tables of the rule."""
+    column = part_column(parts)
+
+    def flags(log: DataFrame) -> DataFrame:
+        touched = log.select("loadnum").distinct()
         problems = static.load_problems.join(touched, "loadnum", "left_semi")
-        tables = static.with_frames(load_problem_log=log, load_problems=problems)
-        done, attempt = revision_stamp(batch_id)
-        close_side_effect_flags(tables, line).select(
-            *FLAG_COLUMNS, F.lit(done).cast("long").alias("_batch"),
-            F.lit(attempt).cast("long").alias("_attempt"),
-        ).write.mode("append").parquet(f"{out_dir}/revisions")
+        tables = static.with_frames(load_problem_log=log.drop(column), load_problems=problems)
+        return close_side_effect_flags(tables, line).withColumn(column, part_of("loadnum", parts))
 
-    landed = spark.readStream.schema(SCHEMAS["load_problem_log"]).parquet(landed_dir)
-    flags = each_batch(landed, revise, f"{out_dir}/_checkpoint/flags", continuous)
-    return [landing, flags]
+    log = table_stream(spark, log_source, "load_problem_log", max_files_per_trigger).withColumn(
+        column, part_of("loadnum", parts))
+    return each_batch(log, lambda batch, n: renew(flags, batch, out_dir, "flags", column, n),
+                      f"{out_dir}/_checkpoint", continuous)
 
 
 def read_close_flags(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The flag rows of the latest revision of each load."""
-    revisions = read_if_present(spark, f"{out_dir}/revisions")
-    if revisions is None:
-        return spark.createDataFrame(
-            [], "loadnum bigint, entereddatetime timestamp_ntz, actor string, code string, flag int")
-    latest = revisions.groupBy("loadnum").agg(
-        F.max(F.struct("_batch", "_attempt")).alias("_l")
-    ).select(F.col("loadnum").alias("_k"), F.col("_l._batch").alias("_lb"), F.col("_l._attempt").alias("_la"))
-    current = revisions.join(
-        latest,
-        (F.col("loadnum") == F.col("_k")) & (F.col("_batch") == F.col("_lb"))
-        & (F.col("_attempt") == F.col("_la")),
-        "left_semi",
-    )
-    return current.select(*FLAG_COLUMNS).distinct()
-
-
-_CREDIT_SCHEMA = T.StructType([
-    T.StructField("loadnum", T.LongType()), T.StructField("activitydatetime", T.TimestampNTZType()),
-    T.StructField("employee", T.StringType()),
-])
-_BUCKET_SCHEMA = T.StructType([
-    T.StructField("actor", T.StringType()), T.StructField("bucket", T.TimestampNTZType()),
-])
+    return read_result(spark, f"{out_dir}/flags", CLOSE_FLAGS)
 
 
 def start_upload_flags(spark: SparkSession, credit_source: str, audit_source: str, out_dir: str,
                        period: Period = C.REPORT_PERIOD, seconds: int = C.UPLOAD_BUCKET_SECONDS,
-                       continuous: bool = False,
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Land manual charge credits in ``out_dir/credits`` and uploader buckets in
-    ``out_dir/buckets``, each exactly once."""
+                       continuous: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep all manual charge credits with their upload flag in ``out_dir/flags``."""
     credits = manual_credits(
-        table_stream(spark, credit_source, "shipment_activity", max_files_per_trigger),
-        C.ACTIVITY_CHARGES, period,
-    ).select("loadnum", "activitydatetime", "employee")
-    uploads = upload_rows(table_stream(spark, audit_source, "order_audit", max_files_per_trigger),
-                          period).select(
-        F.col("enteredbypartycode").alias("actor"), time_bucket("entereddate", seconds).alias("bucket"))
-    return [
-        land(credits, f"{out_dir}/credits", f"{out_dir}/_checkpoint/credits", continuous),
-        land(uploads, f"{out_dir}/buckets", f"{out_dir}/_checkpoint/buckets", continuous),
-    ]
+        table_stream(spark, credit_source, "shipment_activity", max_files_per_trigger), C.ACTIVITY_CHARGES, period,
+    ).select(F.lit(False).alias("upload"), "loadnum", "activitydatetime", "employee")
+    uploads = upload_rows(table_stream(spark, audit_source, "order_audit", max_files_per_trigger), period).select(
+        F.lit(True).alias("upload"), F.lit(None).cast("long").alias("loadnum"),
+        time_bucket("entereddate", seconds).alias("activitydatetime"), F.col("enteredbypartycode").alias("employee"))
+    rows = credits.unionByName(uploads).withColumn("day", F.to_date("activitydatetime"))
+
+    def flags(seen: DataFrame) -> DataFrame:
+        buckets = seen.where("upload").select(F.col("employee").alias("actor"), F.col("activitydatetime").alias("bucket"))
+        return flag_bucket_match(seen.where("not upload"), buckets, "employee", "activitydatetime").select(
+            "loadnum", "activitydatetime", "employee", F.col("flag").cast("int").alias("flag"), "day")
+
+    return each_batch(rows, lambda batch, n: renew(flags, batch, out_dir, "flags", "day", n),
+                      f"{out_dir}/_checkpoint", continuous)
 
 
 def read_upload_flags(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every landed credit with flag 1 when a landed bucket of the same actor starts at its time."""
-    credits = spark.read.schema(_CREDIT_SCHEMA).parquet(f"{out_dir}/credits")
-    buckets = spark.read.schema(_BUCKET_SCHEMA).parquet(f"{out_dir}/buckets")
-    return flag_bucket_match(credits, buckets, "employee", "activitydatetime").select(
-        "loadnum", "activitydatetime", "employee", F.col("flag").cast("int").alias("flag"))
+    return read_result(spark, f"{out_dir}/flags", UPLOAD_FLAGS)
 
 
 STREAM_UPLOAD_FLAGS_SQL = """

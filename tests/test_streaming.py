@@ -93,21 +93,36 @@ def test_hourly_bookings_with_restart(spark, tables, duck_odd):
 def test_close_flags_revised_as_rows_arrive(spark, tables, duck_odd):
     landing, out = scratch("landing"), scratch("flags")
     later, earlier = split_by_time(tables.load_problem_log, "entereddatetime")
+    columns = ["loadnum", "entereddatetime", "actor", "code", "flag"]
     land_file(later, landing, "f1")
-    finish(*sf.start_close_flags(spark, landing + "/*", tables, out))
+    finish(sf.start_close_flags(spark, landing + "/*", tables, out))
     land_file(earlier, landing, "f2")
-    finish(*sf.start_close_flags(spark, landing + "/*", tables, out))
+    finish(sf.start_close_flags(spark, landing + "/*", tables, out))
     assert_same_rows(sf.read_close_flags(spark, out), duck_odd, events.CLOSE_SIDE_EFFECT_FLAGS_SQL)
+    # Other tools read the table as it lies there.
+    assert_same_rows(spark.read.parquet(f"{out}/flags").select(*columns), duck_odd, events.CLOSE_SIDE_EFFECT_FLAGS_SQL)
+
+
+def test_rows_that_differ_in_padding_stay_apart(spark, tables):
+    landing, out = scratch("landing"), scratch("credits")
+    row = lambda employee, load=1: ("LOADS BOOKED", load, CUT, employee, 1, None, None, None, None, None, None, False)
+    land = lambda rows, name: land_file(spark.createDataFrame(rows, tables.shipment_activity.schema), landing, name)
+    land([row("ann"), row("ann"), row("bob", None)], "f1")
+    finish(sc.start_activity_files(spark, landing + "/*", out))
+    land([row(" ann "), row("ann"), row("bob", None)], "f2")
+    finish(sc.start_activity_files(spark, landing + "/*", out))
+    assert [r.employee for r in sc.read_credit_table(spark, out).collect()] == ["ann", "ann"]
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["loadnum missing"]
 
 
 def test_upload_flags_when_uploads_arrive_after_credits(spark, tables, duck_odd):
     credits_in, audit_in, out = scratch("credits"), scratch("audit"), scratch("upload")
     land_file(tables.shipment_activity, credits_in, "f1")
-    finish(*sf.start_upload_flags(spark, credits_in + "/*", audit_in + "/*", out))
+    finish(sf.start_upload_flags(spark, credits_in + "/*", audit_in + "/*", out))
     before = sf.read_upload_flags(spark, out)
     assert before.where(F.col("flag") == 1).count() == 0  # no upload has arrived yet
     land_file(tables.order_audit, audit_in, "f1")
-    finish(*sf.start_upload_flags(spark, credits_in + "/*", audit_in + "/*", out))
+    finish(sf.start_upload_flags(spark, credits_in + "/*", audit_in + "/*", out))
     assert_same_rows(sf.read_upload_flags(spark, out), duck_odd, sf.STREAM_UPLOAD_FLAGS_SQL)
     batch = charges.charge_credit_flags(tables).drop("activitycycletimeduration")
     assert rows_of(sf.read_upload_flags(spark, out)) == rows_of(batch)
