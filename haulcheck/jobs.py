@@ -287,8 +287,7 @@ def ingest_problem_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole ``load_books`` table as one batch into a new, empty booking table."""
-    return booking_table.upsert_load_books(spark, Tables(spark, data_dir).load_books,
-                                           new_run_dir(spark, "upsert_load_books"))
+    return booking_table.upsert_load_books(Tables(spark, data_dir).load_books, new_run_dir(spark, "upsert_load_books"))
 
 
 def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

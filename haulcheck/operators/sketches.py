@@ -1,55 +1,19 @@
-"""Frequent-item sketch for finding heavy actors without counting every actor.
-
-Each Spark partition keeps a Misra-Gries summary of at most ``counters``
-entries, updated batch by batch. A summary under-counts any item by at most
-``n / (counters + 1)`` for ``n`` rows seen, and summaries add up: summing the
-partition summaries per item under-counts by at most ``N / (counters + 1)``
-overall. Only the summaries are shuffled, never one row per input row.
-"""
+"""Frequent items of a large table, without a count per item."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, weight long, seen long"
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        items = batch["item"].dropna()
-        seen += len(items)
-        summary = summary.add(items.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            # Subtract the (counters+1)-th largest count and keep what stays positive.
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"item": summary.index.astype(str), "weight": summary.values.astype("int64")})
-    out["seen"] = 0
-    # One marker row per partition carries the number of items it saw.
-    marker = pd.DataFrame({"item": [None], "weight": [0], "seen": [seen]})
-    yield pd.concat([out, marker], ignore_index=True)
-
 
-def heavy_hitters(items: DataFrame, item: str, k: int, counters: int = 1000) -> DataFrame:
-    """Items that may exceed ``1/k`` of all non-null items, with under-estimated counts.
+def heavy_hitters(items: DataFrame, item: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """Items that make up more than ``1/k`` of all non-null items, as ``item, est, total``.
 
-    Returns ``item, est, total``. Every item with a true count above
-    ``total / k`` is returned; estimates are below the truth by at most
-    ``total / (counters + 1)``.
+    Spark's frequent-item sketch keeps at most ``tracked`` items per task. It never
+    counts too low, so no such item is missed, and too high by at most a few times
+    ``total / tracked``.
     """
-    summaries = items.select(F.col(item).cast("string").alias("item")).mapInPandas(
-        lambda it: _misra_gries(it, counters), SUMMARY_SCHEMA
-    )
-    # The grand total is one number: a count of the non-null items, taken as a literal
-    # instead of joining a one-row frame to every estimate.
-    total = items.where(F.col(item).isNotNull()).count()
-    ests = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("weight").alias("est"))
-    slack = F.lit(total) / F.lit(counters + 1)
-    return ests.where(F.col("est") > F.lit(total) / F.lit(k) - slack).withColumn(
-        "total", F.lit(total).cast("long"))
+    sketch = items.where(F.col(item).isNotNull()).agg(
+        F.expr(f"approx_top_k({item}, {2 * k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return sketch.select("total", F.inline("top")).where(F.col("count") > F.col("total") / k).select(
+        "item", F.col("count").alias("est"), "total")

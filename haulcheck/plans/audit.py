@@ -47,17 +47,12 @@ def upload_burst_actors(t: Tables, min_rows: int = 5) -> DataFrame:
     )
 
 
-def heavy_actor_sketch(t: Tables, k: int = 50, counters: int = 1000) -> DataFrame:
-    """Approximate top audit actors: all above 1/k of the changes, counts within 1/(counters+1).
-
-    Only actors above ``1/k - 1/(counters+1)`` of the rows survive, so none
-    below half of ``1/k`` can appear; at most ``k`` are returned, largest first
-    (the limit is the report's size).
-    """
+def heavy_actor_sketch(t: Tables, k: int = 50, tracked: int = 10_000) -> DataFrame:
+    """Approximate top audit actors: all above 1/k of the changes and none below half of that, at most ``k``."""
     actors = t.order_audit.select(norm("enteredbypartycode").alias("actor")).where(
         F.col("actor").isNotNull()
     )
-    hits = heavy_hitters(actors, "actor", k, counters)
+    hits = heavy_hitters(actors, "actor", k, tracked)
     return hits.orderBy(F.col("est").desc(), F.col("item")).limit(k).select(
         F.col("item").alias("actor"), F.col("est").cast("long").alias("est_changes")
     )

@@ -7,16 +7,16 @@ comparing columns left to right with nulls first. Choosing by that total order
 makes a merge idempotent and independent of how batches are split or ordered:
 merging ``A`` then ``B`` gives the table of merging ``A ∪ B`` once.
 
-Each merge writes a new version folder and never rewrites an existing one, so
-a reader of the previous version is never disturbed and a failed merge leaves
-the previous version intact.
+The table is split by a hash of the load. A merge rewrites only the parts that hold
+loads of its batch, and a merge that stops midway is completed by the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.partitions import PARTS, merge_by_key
 from ..sources.schemas import SCHEMAS
 
 BOOKING_COLUMNS = [f.name for f in SCHEMAS["load_books"].fields]
@@ -49,20 +49,15 @@ def merge_bookings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_versions(rows)
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["load_books"]).parquet(path).select(*BOOKING_COLUMNS)
+def upsert_load_books(batch: DataFrame, path: str, parts: int = PARTS) -> DataFrame:
+    """Merge ``batch`` into the table at ``path/current`` and return the table.
 
-
-def upsert_load_books(spark: SparkSession, batch: DataFrame, new_version: str,
-                      current_version: str | None = None) -> DataFrame:
-    """Merge ``batch`` into the table stored at ``current_version`` and write the result to
-    the folder ``new_version``; rows without a load number go to ``new_version/_rejected``.
-    Returns the new version as written."""
-    current = read_version(spark, current_version) if current_version else None
-    merged = merge_bookings(current, batch)
-    merged.write.mode("errorifexists").parquet(f"{new_version}/data")
-    rejected_rows(batch).write.mode("errorifexists").parquet(f"{new_version}/_rejected")
-    return read_version(spark, f"{new_version}/data")
+    Rows without a load number go to ``path/rejected``, each distinct row once.
+    """
+    spark, rows = batch.sparkSession, batch.select(*BOOKING_COLUMNS)
+    merge_by_key(rejected_rows(rows), f"{path}/rejected", "loadnum", DataFrame.distinct, parts=1)
+    merge_by_key(rows.where(F.col("loadnum").isNotNull()), f"{path}/current", "loadnum", current_versions, parts)
+    return spark.read.schema(rows.schema).parquet(f"{path}/current").select(*BOOKING_COLUMNS)
 
 
 UPSERT_LOAD_BOOKS_SQL = """

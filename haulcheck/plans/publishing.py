@@ -29,6 +29,9 @@ REPORT_COLUMNS = ["report", *REPORT_KEYS, "loads", "ct", "hrs", "new_logic_hrs",
 HOUR_COLUMNS = ("hrs", "new_logic_hrs")
 # Hours are printed with this many decimals in the delimited files.
 HOUR_DECIMALS = 6
+REPORTS = ("charges", "pro", "events")
+# Folder of rows whose region is blank; Spark would put them with those that have none.
+BLANK_REGION = "(blank)"
 
 
 def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIOD,
@@ -37,8 +40,9 @@ def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIO
     with a header and return the exported rows.
 
     The reports are computed once (lineage cut) and both written and returned.
-    Writing again into the same ``out_dir`` replaces only the report and region
-    folders the new output has.
+    Writing again into the same ``out_dir`` replaces each report as a whole, so the
+    folder of a region that has no more rows goes too. Rows without a region and
+    rows with a blank one have separate folders.
     """
     rows = store(correction_reports(t, period, line).select(*REPORT_COLUMNS), "reports").frame
     text = rows.select(*[
@@ -46,13 +50,14 @@ def export_report_files(t: Tables, out_dir: str, period: Period = C.REPORT_PERIO
         F.when(F.col(c).isNotNull(), F.format_string(f"%.{HOUR_DECIMALS}f", F.col(c))).alias(c)
         if c in HOUR_COLUMNS else F.col(c)
         for c in REPORT_COLUMNS
-    ])
-    (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report", "branchregion")
-     .option("header", True).option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(out_dir))
+    ]).withColumn("branchregion", F.when(F.col("branchregion") == "", BLANK_REGION).otherwise(F.col("branchregion")))
+    for report in REPORTS:
+        (text.where(F.col("report") == report).drop("report").hint("rebalance", "branchregion")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("branchregion")
+         .option("header", True).option("encoding", "UTF-8").option("quote", '"').option("escape", '"')
+         .option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{out_dir}/report={report}"))
     return rows
 
 

@@ -98,7 +98,7 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     assert rows_of(twice) == once
 
 
-def test_upsert_writes_versions_and_rejects(spark):
+def test_upsert_keeps_current_bookings_and_rejects(spark):
     schema = SCHEMAS["load_books"]
     t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
     batch1 = spark.createDataFrame([(1, t1, "A", False, None, None, None, None, None, t1, t1),
@@ -106,13 +106,13 @@ def test_upsert_writes_versions_and_rejects(spark):
     batch2 = spark.createDataFrame([(1, t2, "B", True, None, None, None, None, None, None, t2),
                                     (2, t2, "C", False, None, None, None, None, None, t2, t2)], schema)
     root = scratch("upsert")
-    v1 = booking_table.upsert_load_books(spark, batch1, f"{root}/v1")
-    assert [(r.loadnum, r.bookedby) for r in v1.collect()] == [(1, "A")]
-    assert spark.read.parquet(f"{root}/v1/_rejected").count() == 1
-    v2 = booking_table.upsert_load_books(spark, batch2, f"{root}/v2", f"{root}/v1/data")
-    # A null updateddate is the oldest, so load 1 keeps version A.
-    assert sorted((r.loadnum, r.bookedby) for r in v2.collect()) == [(1, "A"), (2, "C")]
-    assert v1.count() == 1  # the earlier version is untouched
+    first = booking_table.upsert_load_books(batch1, root, parts=4)
+    assert [(r.loadnum, r.bookedby) for r in first.collect()] == [(1, "A")]
+    for batch in (batch2, batch1):
+        table = booking_table.upsert_load_books(batch, root, parts=4)
+        # A null updateddate is the oldest, so load 1 keeps version A.
+        assert sorted((r.loadnum, r.bookedby) for r in table.collect()) == [(1, "A"), (2, "C")]
+        assert [r.bookedby for r in spark.read.parquet(f"{root}/rejected").collect()] == ["X"]
 
 
 # ---------------------------------------------------------------- publishing
@@ -154,6 +154,24 @@ def test_export_rerun_replaces_its_folders(spark, sf001):
     assert len(first) == len(second) and set(first).isdisjoint(second)
 
 
+def test_export_separates_blank_regions_and_drops_vanished_ones(spark, sf001, monkeypatch):
+    out = os.path.join(scratch("export"), "out")
+    t = Tables(spark, sf001)
+    known = publishing.correction_reports(t)
+    report, schema = known.limit(3).collect(), known.schema
+    regions = ["", None, "WEST"]
+    frame = lambda rows: spark.createDataFrame(
+        [tuple({**r.asDict(), "report": "charges", "branchregion": region}.values()) for r, region in rows],
+        schema)
+    folders = lambda: sorted(p.split("branchregion=")[1] for p in glob.glob(os.path.join(out, "report=*", "branchregion=*")))
+    monkeypatch.setattr(publishing, "correction_reports", lambda *a: frame(list(zip(report, regions))))
+    assert sorted(str(r.branchregion) for r in publishing.export_report_files(t, out).collect()) == ["", "None", "WEST"]
+    assert folders() == ["(blank)", "WEST", "__HIVE_DEFAULT_PARTITION__"]
+    monkeypatch.setattr(publishing, "correction_reports", lambda *a: frame([(report[0], "WEST")]))
+    publishing.export_report_files(t, out)
+    assert folders() == ["WEST"]
+
+
 def test_backfill_resumes_and_matches_monthly_reports(spark, sf001):
     t = Tables(spark, sf001)
     target = os.path.join(scratch("backfill"), "table")

@@ -88,14 +88,14 @@ def test_heavy_actor_sketch_guarantees(spark, sf001, duck_sf001):
         assert abs(est - exact[actor]) <= 0.001 * n
 
 
-def test_heavy_actor_sketch_small_counters(spark):
-    # Many partitions and few counters: a hot actor still surfaces with a bounded error.
+def test_heavy_hitters_with_a_small_sketch(spark):
+    # Many partitions and few tracked items: a hot actor still surfaces with a bounded error.
     rows = [("HOT",)] * 3000 + [(f"a{i}",) for i in range(3000)]
     df = spark.createDataFrame(rows, "enteredbypartycode string").repartition(7)
     from haulcheck.operators.sketches import heavy_hitters
 
-    got = {r.item: r.est for r in heavy_hitters(df, "enteredbypartycode", 10, counters=20).collect()}
-    assert set(got) == {"HOT"} and 3000 - 6000 / 21 <= got["HOT"] <= 3000
+    got = {r.item: r.est for r in heavy_hitters(df, "enteredbypartycode", 10, tracked=40).collect()}
+    assert set(got) == {"HOT"} and 3000 <= got["HOT"] <= 3000 + 5 * 6000 / 40
 
 
 def test_null_profile_matches_counts(spark, odd_dir, duck_odd):
