@@ -65,34 +65,35 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(np.full(size, base, np.uint64))
 
 
-def _block_words(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of each word; a break between two words is a word with hash 0."""
+def _block_words(block: bytes, seed: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word, and before which words a break lies."""
     data = np.frombuffer(block, np.uint8)
     breaks = data == 255
     edges = np.flatnonzero(np.diff((data == 32) | breaks, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    size = max(_BLOCK, len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * _powers(_BASE, size)[: len(data)])])
+    size, sums = max(_BLOCK, len(data)), np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     # The inverse power of its place makes a word's sum the same everywhere.
     hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts]
-    seen = np.concatenate([np.zeros(1, np.int64), np.cumsum(breaks)])
-    at = np.flatnonzero(np.diff(seen[starts], prepend=0, append=seen[-1]))
-    return np.insert(mix(hashes) | np.uint64(1), at, 0), np.insert(starts, at, 0), np.insert(ends, at, 0)
+    return mix(hashes + seed) | np.uint64(1), starts, ends, np.unique(np.searchsorted(starts, np.flatnonzero(breaks)))
 
 
-def _words(text: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_block_words`` of a text of any length, with other hashes in each language."""
-    parts, at = [], 0
+def _words(text: bytes, lang: str, places: bool = False) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of a text of any length, different in each language, and 0 for each break between them.
+
+    With ``places``, also where each word starts and ends.
+    """
+    parts, at, seed = [], 0, _seed(lang)
     while at < len(text):
         end = len(text) if len(text) - at <= _BLOCK else text.rfind(b" ", at, at + _BLOCK)
         if end <= at:
             end = text.find(b" ", at + _BLOCK)
             end = len(text) if end < 0 else end
-        hashes, starts, ends = _block_words(text[at:end])
-        parts.append((hashes, starts + at, ends + at))
+        hashes, starts, ends, before = _block_words(text[at:end], seed)
+        found = (hashes, starts + at, ends + at) if places else (hashes,)
+        parts.append([np.insert(x, before, 0) for x in found])
         at = end
-    hashes, starts, ends = (np.concatenate(x) for x in zip(*parts))
-    return np.where(hashes == 0, hashes, mix(hashes ^ _seed(lang)) | np.uint64(1)), starts, ends
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -200,7 +201,7 @@ def _spell(wanted: Broadcast, longest: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(0, np.uint64)
         for lang, text in _gathered(batches):
-            words, starts, ends = _words(text, lang)
+            words, starts, ends = _words(text, lang, places=True)
             by_size, inside, rows = [words], words != 0, []
             signed = [words.view(np.int64)]
             for k in range(2, longest + 1):
@@ -220,14 +221,17 @@ def _spell(wanted: Broadcast, longest: int) -> Callable:
     return run
 
 
-def _spelled(texts: DataFrame, frequent: DataFrame, longest: int, shards: int) -> DataFrame:
-    """Text and parts of each phrase in ``frequent``. Nearly all occur in the first shard; the others are read for the rest."""
+def _spelled(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Text and parts of each phrase in ``frequent``.
+
+    Every task spells a phrase that it meets. So a small share of the texts is read first, and more
+    texts only for the phrases that are still missing; the last share is all the rest.
+    """
     spark, found, missing = texts.sparkSession, [], frequent.select("h", "tag", "n")
-    for shard in range(shards):
+    share = F.pmod(F.xxhash64("text"), F.lit(32))
+    for part in (share < 1, share.between(1, 4), share > 4):
         wanted = spark.sparkContext.broadcast(_new_slots(missing, 0, longest + 1))
-        rows = texts.where(F.col("shard") == shard).select("lang", "text").mapInPandas(
-            _spell(wanted, longest), f"{_PHRASES}, lang string")
-        # Every task spells a phrase once.
+        rows = texts.where(part).select("lang", "text").mapInPandas(_spell(wanted, longest), f"{_PHRASES}, lang string")
         once = rows.join(missing, "h", "left_semi").groupBy("h").agg(
             F.min(F.struct("lang", "phrase", "heads", "tails")).alias("p")).select("h", "p.*")
         found.append(store(once, "phrases").frame)
@@ -245,7 +249,7 @@ def phrase_table(docs: DataFrame, least: int = 30, longest: int = 4, shards: int
     texts = _sharded(docs, shards)
     counts = count_phrases(texts.frame, least, longest, shards).frame
     frequent = counts.where((F.col("tag") % 8 > 1) & (F.col("n") >= least))
-    phrases = _spelled(texts.frame, frequent, longest, shards).join(frequent.select("h", F.col("n").alias("a")), "h")
+    phrases = _spelled(texts.frame, frequent, longest).join(frequent.select("h", F.col("n").alias("a")), "h")
     texts.discard()
     return phrases, counts
 

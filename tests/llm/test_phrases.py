@@ -51,14 +51,14 @@ def test_collocations_equal_a_plain_count(spark, shards):
 
 def test_word_hashes_do_not_depend_on_their_place(monkeypatch):
     text = b"ab\xffcd ab  cd a\xff\xff x ab cd\xff" + b"long" * 30 + b" ab"
-    hashes, starts, ends = phrases._words(text, "en")
+    hashes, starts, ends = phrases._words(text, "en", places=True)
     found = defaultdict(set)
     for h, start, end in zip(hashes.tolist(), starts.tolist(), ends.tolist()):
         found[text[start:end] if h else b"\xff"].add(h)
     assert all(len(h) == 1 for h in found.values()) and len(set.union(*found.values())) == len(found) == 6
     for block in (8, 20, 64, 5000):
         monkeypatch.setattr(phrases, "_BLOCK", block)
-        again, begin, end = phrases._words(text, "en")
+        again, begin, end = phrases._words(text, "en", places=True)
         assert (again == hashes).all() and (begin[again != 0] == starts[hashes != 0]).all()
         assert (end[again != 0] == ends[hashes != 0]).all()
     assert not set(phrases._words(text, "de")[0].tolist()) & set(hashes[hashes != 0].tolist())
