@@ -381,3 +381,7 @@ def branch_hours_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_backtest(Tables(spark, data_dir))
+
+
+def booking_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bookings.booking_credit_report(Tables(spark, data_dir))

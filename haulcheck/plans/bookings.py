@@ -19,11 +19,15 @@ from ..functions.rules import automated_source, resolve_booker
 from ..functions.text import norm
 from ..functions.time import date_in_period, freshest, in_period, minutes_between, truncate_minute
 from ..operators.quantiles import values_at_ranks
-from ..operators.filters import code_filter
+from ..operators.filters import code_filter, manual_credits
 from ..operators.matching import keep_first
+from ..operators.report import DURATION, REPORT_KEYS, hours, in_business_line, labor_measures, with_report_keys
 from ..sources.tables import Tables
 
 
+BOOKING_TASK_ORDER = 4
+
+
 def booking_changes(order_audit: DataFrame, period: Period) -> DataFrame:
     """Status changes to BOOKED (any case and padding) whose change date is in the period."""
     return order_audit.where(
@@ -43,14 +47,16 @@ def _first_per_minute(rows: DataFrame, keys: list[str], payload: list[str]) -> D
     )
 
 
-def load_level_bookings(t: Tables, period: Period = C.BOOKING_PERIOD) -> DataFrame:
-    """Load-level bookings of listed loads, one per load, actor and minute."""
+def load_level_bookings(t: Tables, period: Period = C.BOOKING_PERIOD, listed_only: bool = True) -> DataFrame:
+    """Load-level bookings of listed loads (or of all), one per load, actor and minute."""
     rows = booking_changes(t.order_audit, period).where(
         code_filter(entitytypeid=C.ENTITY_LOAD, applicationid=C.APPLICATION_EXECUTION,
                     actiontypeid=C.ACTION_LOAD_BOOKING)
     )
-    listed = t.load_list.select(F.col("loadnum").alias("_listed"))
-    rows = rows.join(listed, rows["entityid"] == listed["_listed"], "left_semi").select(
+    if listed_only:
+        listed = t.load_list.select(F.col("loadnum").alias("_listed"))
+        rows = rows.join(listed, rows["entityid"] == listed["_listed"], "left_semi")
+    rows = rows.select(
         F.col("entityid").alias("loadnum"), F.col("enteredbypartycode").alias("employee"),
         "entereddate", "isautomated",
     )
@@ -77,10 +83,10 @@ def order_level_bookings(t: Tables, period: Period = C.BOOKING_PERIOD) -> DataFr
                          F.col("isautomated").cast("int").alias("isautomated"))
 
 
-def audit_booking_candidates(t: Tables, period: Period = C.BOOKING_PERIOD) -> DataFrame:
+def audit_booking_candidates(t: Tables, period: Period = C.BOOKING_PERIOD, listed_only: bool = True) -> DataFrame:
     """Both booking sides merged without the order number, exact repeats removed,
     automated rows still present."""
-    loads = load_level_bookings(t, period)
+    loads = load_level_bookings(t, period, listed_only)
     orders = order_level_bookings(t, period).drop("ordernum")
     return loads.unionByName(orders).distinct()
 
@@ -274,6 +280,27 @@ def bounce_rate_by_rep(t: Tables) -> DataFrame:
     return out.withColumn("rate", F.col("bounced_loads") / F.col("loads"))
 
 
+def booking_credit_report(t: Tables, period: Period = C.BOOKING_PERIOD, line: int = C.BUSINESS_LINE) -> DataFrame:
+    """Hours of manual booking credits per employee group, by what the audit log says about them.
+
+    ``new_logic_hrs`` are the hours that a manual booking of the same load, actor and minute confirms,
+    ``unbacked_hrs`` those without any logged booking; the rest was booked by automation. Bookings are
+    reduced to one row per load, actor and minute first, so none repeats a credit.
+    """
+    minute = lambda ts: truncate_minute(ts).alias("_minute")
+    logged = audit_booking_candidates(t, period, listed_only=False).groupBy(
+        F.col("loadnum").alias("_load"), norm("employee").alias("_actor"), minute("activitydatetime")
+    ).agg(F.min(F.when(F.col("isautomated").isNull(), 0).otherwise(1)).alias("flag"))
+    credits = manual_credits(t.shipment_activity, C.ACTIVITY_BOOKED, period)
+    rows = credits.join(
+        logged, (credits["loadnum"] == logged["_load"]) & (norm(credits["employee"]) == logged["_actor"])
+        & (truncate_minute(credits["activitydatetime"]) == logged["_minute"]), "left")
+    rows = with_report_keys(in_business_line(rows, t.dim_branch, line), BOOKING_TASK_ORDER)
+    *measures, flagged = labor_measures("flag", "new_isautomated")
+    unbacked = F.sum(F.when(F.col("flag").isNull(), F.col(DURATION)).otherwise(F.lit(0)))
+    return rows.groupBy(*REPORT_KEYS).agg(*measures, hours(unbacked).alias("unbacked_hrs"), flagged)
+
+
 IS_BOOKING_SQL = "categoryid = 10 AND actionitemtypeid = 42 AND upper(trim(newvalue)) = 'BOOKED'"
 _BOOKING_FILTER = f"""{IS_BOOKING_SQL}
   AND CAST(entereddate AS DATE) >= DATE '2021-03-01' AND CAST(entereddate AS DATE) < DATE '2021-04-01'"""
@@ -376,3 +403,28 @@ SELECT r.rep, CAST(count(*) AS BIGINT) AS loads, CAST(count(*) FILTER (WHERE l.b
        count(*) FILTER (WHERE l.bounced) / count(*) AS rate
 FROM l JOIN r ON r.loadnum = l.loadnum WHERE l.booked GROUP BY 1
 """
+
+BOOKING_CREDIT_REPORT_SQL = f"""
+WITH logged AS (
+  SELECT loadnum, upper(trim(employee)) AS actor, date_trunc('minute', activitydatetime) AS minute,
+         min(CASE WHEN isautomated IS NULL THEN 0 ELSE 1 END) AS flag
+  FROM (SELECT loadnum, employee, activitydatetime, isautomated
+        FROM ({LOAD_LEVEL_BOOKINGS_SQL.replace("AND entityid IN (SELECT loadnum FROM load_list)", "")})
+        UNION ALL
+        SELECT loadnum, employee, activitydatetime, isautomated FROM ({ORDER_LEVEL_BOOKINGS_SQL}))
+  GROUP BY ALL)
+SELECT a.employee, upper(trim(a.employeeposition)) AS subrollupfamily, b.branchname, a.moderollup, a.activity,
+       CAST(4 AS INTEGER) AS taskorder, upper(trim(b.branchsubregion1)) AS branchregion,
+       CAST(count(DISTINCT a.loadnum) AS BIGINT) AS loads, CAST(sum(a.activitycount) AS BIGINT) AS ct,
+       CAST(sum(a.activitycycletimeduration) AS DOUBLE) / 60 AS hrs,
+       CAST(sum(CASE WHEN g.flag = 0 THEN a.activitycycletimeduration ELSE 0 END) AS DOUBLE) / 60 AS new_logic_hrs,
+       CAST(sum(CASE WHEN g.flag IS NULL THEN a.activitycycletimeduration ELSE 0 END) AS DOUBLE) / 60 AS unbacked_hrs,
+       CAST(sum(g.flag) AS BIGINT) AS new_isautomated
+FROM shipment_activity a
+JOIN dim_branch b ON b.branchid = a.employeebranchid AND b.primarybusinesslineid = 62
+LEFT JOIN logged g ON g.loadnum = a.loadnum AND g.actor = upper(trim(a.employee))
+                  AND g.minute = date_trunc('minute', a.activitydatetime)
+WHERE a.activity = 'LOADS BOOKED' AND a.isautomated = false
+  AND a.activitydatetime >= TIMESTAMP '2021-03-01' AND a.activitydatetime < TIMESTAMP '2021-04-01'
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -17,6 +18,7 @@ CASES = [
     ("resolve_placeholder_bookers", bookings.RESOLVE_PLACEHOLDER_BOOKERS_SQL),
     ("reconcile_booking_feeds", bookings.RECONCILE_BOOKING_FEEDS_SQL),
     ("bounce_rate_by_rep", bookings.BOUNCE_RATE_BY_REP_SQL),
+    ("booking_credit_report", bookings.BOOKING_CREDIT_REPORT_SQL),
 ]
 
 
@@ -71,3 +73,18 @@ def test_load_and_order_level_merge(spark):
                         _booking(71, "ann", "2021-03-02 10:00:06", 479, entity=1)],
                 orders=[(70, 1), (71, 1)])
     assert bookings.audit_bookings(t).count() == 2
+
+
+def test_booking_credits_by_what_the_log_says(spark):
+    audit = [_booking(1, " Ann", "2021-03-02 10:00:05", 479), _booking(2, "ann", "2021-03-02 11:00:05", 480),
+             _booking(70, "ann", "2021-03-02 10:00:30", 480, entity=1)]  # also backs load 1; the manual booking decides
+    credit = lambda load, at, minutes: ("LOADS BOOKED", load, _ts(at), "ANN", 1, Decimal(minutes), "TL", 1, None, None, None, False)
+    credits = [credit(1, "2021-03-02 10:00:59", 60), credit(1, "2021-03-02 10:00:59", 60), credit(2, "2021-03-02 11:00:00", 120),
+               credit(1, "2021-03-02 10:01:00", 180), credit(None, "2021-03-02 10:00:00", 240)]
+    branch = [(1, "B1", "Branch", None, None, None, None, 62, "west ")]
+    t = _tables(spark, audit, loads=(9,), orders=[(70, 1)]).with_frames(
+        shipment_activity=spark.createDataFrame(credits, SCHEMAS["shipment_activity"]),
+        dim_branch=spark.createDataFrame(branch, SCHEMAS["dim_branch"]))
+    [row] = bookings.booking_credit_report(t).collect()
+    assert (row.branchregion, row.loads, row.ct, row.hrs) == ("WEST", 2, 5, 11.0)
+    assert (row.new_logic_hrs, row.unbacked_hrs, row.new_isautomated) == (2.0, 7.0, 1)
