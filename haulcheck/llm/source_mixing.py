@@ -8,6 +8,10 @@ of documents nor the expected number of words, until one of them reaches 0 or 1.
 Blocks of documents do this side by side, and what each block leaves open meets
 in the next round. At the end a source has at most two open documents, which are
 set so that its words come nearest to the target.
+
+Long documents go first, because nothing could make up for them at the end. Each
+moves against all shorter ones at once, and what the longest documents of a source
+miss or exceed in words is shared by the rest of it.
 """
 
 from __future__ import annotations
@@ -15,10 +19,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import StoredTable, store
+from ..session import store
 from .ordering import with_rank
 from .words import word_count
 
@@ -52,6 +56,50 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
         (F.col("weight") * F.lit(level)).cast("double"), most.cast("double")).alias("target"))
 
 
+def _counter_moves(size: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
+    """Directions that move the first document up and the others against it, by their ``room``.
+
+    The first one keeps number and words, the second one only the words.
+    """
+    rest = size[1:]
+    n, words, squares = room.sum(), room @ rest, room @ rest**2
+    spread = n * squares - words**2
+    both = [] if spread <= 1e-9 * n * squares else [
+        (squares - words * size[0] + (n * size[0] - words) * rest) / spread]
+    return [np.concatenate(([1.0], -room * by)) for by in [*both, rest * size[0] / squares]]
+
+
+def _reach(p: np.ndarray, step: np.ndarray) -> float:
+    """How far ``p`` can go along ``step`` until one of them is 0 or 1."""
+    moving = np.abs(step) > 1e-15
+    p, step = p[moving], step[moving]
+    return float((np.where(step > 0, 1 - p, p) / np.abs(step)).min())
+
+
+def settle_long(p: np.ndarray, size: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """Move the probabilities of documents with over a thousandth of all words to 0 or 1, longest first.
+
+    All shorter documents make up for each. The sum of ``p * size`` stays, and the
+    sum of ``p`` wherever this does not keep a long document open. A document goes
+    by chance, unless the others can make up for one way only.
+    """
+    p, long = p.copy(), size.sum() / 1000
+    is_open = lambda i: (p[i] > _OPEN) & (p[i] < 1 - _OPEN)
+    left = np.argsort(-size, kind="stable")
+    left = left[is_open(left)]
+    while len(left) > 1 and size[left[0]] > long:
+        q = p[left]
+        for step in _counter_moves(size[left], q[1:] * (1 - q[1:])):
+            ahead, back = _reach(q, step), _reach(q, -step)
+            can_take, can_leave = ahead > 1 - q[0] - _OPEN, back > q[0] - _OPEN
+            if can_take and can_leave:
+                break
+        take = can_take if can_take != can_leave else up[left[0]] * (ahead + back) < back
+        p[left] = np.clip(q + (ahead if take else -back) * step, 0, 1)
+        left = left[is_open(left)]
+    return p
+
+
 def flight(p: np.ndarray, size: np.ndarray, up: np.ndarray) -> np.ndarray:
     """Move the probabilities ``p`` to 0 or 1, all but at most two.
 
@@ -91,40 +139,59 @@ def landing(p: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _fly(groups: DataFrame, last: bool) -> DataFrame:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first: the open ones at the end are short, and so is the error.
         rows = rows.sort_values(["size", "id"], ascending=[False, True])
         up = np.array([xxhash.xxh3_64_intdigest(int(i).to_bytes(8, "little", signed=True)) / 2**64 for i in rows["id"]])
         size = rows["size"].to_numpy(float)
-        p = flight(rows["p"].to_numpy(float), size, up)
+        p = flight(settle_long(rows["p"].to_numpy(float), size, up), size, up)
         return rows.assign(p=landing(p, size) if last else p)[["id", "source", "size", "p"]]
 
     return groups.groupBy("source", "block").applyInPandas(run, "id long, source string, size long, p double")
 
 
+def _with_sums(units: DataFrame, *sums: Column) -> DataFrame:
+    """``units`` with sums over each source."""
+    sums = units.groupBy(F.col("source").alias("s")).agg(*sums)
+    return units.join(sums, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+
+
+def _settle_longest(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settle the documents that could spoil a source's total; the others share what that misses.
+
+    These are at most ``_BLOCK`` documents a source: those with over that share of
+    its words, or all of a small source. Returns the settled and the other documents.
+    """
+    sized = store(_with_sums(units, F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "units").frame
+    long = (F.col("n") <= _BLOCK) | (F.col("size") * _BLOCK > F.col("words"))
+    settled = store(_fly(sized.where(long).withColumn("block", F.lit(0)), last=True), "longest").frame
+    words = lambda rows, sign: rows.select("source", (F.col("p") * F.col("size") * sign).alias("missing"), F.lit(0).alias("rest"))
+    rest = sized.where(~long).select("id", "source", "size", "p")
+    shares = words(sized.where(long), 1).unionByName(words(settled, -1)).unionByName(
+        rest.select("source", F.lit(0.0).alias("missing"), F.col("size").alias("rest"))).groupBy(
+        F.col("source").alias("s")).agg(F.try_divide(F.sum("missing"), F.sum("rest")).alias("more"))
+    shared = rest.join(shares, F.col("source").eqNullSafe(F.col("s"))).select(
+        "id", "source", "size", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("p") + F.col("more"))).alias("p"))
+    return settled, shared
+
+
 def sample_balanced(units: DataFrame) -> DataFrame:
     """Choose units with probability ``p``, keeping number and size of each source's choice.
 
     ``units`` has ``id, source, size, p``. Returns ``id, chosen``. Reruns agree.
     """
-    settled: DataFrame | None = None
-    current: StoredTable | None = None
-    rest, n = units, None
+    chosen = (F.col("p") > 0.5).alias("chosen")
+    longest, rest = _settle_longest(units)
+    settled = longest.select("id", chosen)
     while True:
-        counts = rest.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-        if n is None:
-            n = counts.agg(F.max("n")).first()[0] or 0
-        blocks = F.ceil(F.col("n") / _BLOCK)
-        dealt = rest.join(counts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn(
-            "block", F.pmod(F.xxhash64("id"), blocks)).drop("s", "n")
+        dealt = store(_with_sums(rest, F.count(F.lit(1)).alias("n")), "open").frame
+        n = dealt.agg(F.max("n")).first()[0] or 0
+        if not n:
+            return settled
         last = n <= _BLOCK
-        current = store(_fly(dealt, last), "flight")
+        blocks = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / _BLOCK)))
+        flown = store(_fly(blocks, last), "flight").frame
         open_ = (F.col("p") > _OPEN) & (F.col("p") < 1 - _OPEN)
-        done = current.frame.where(~open_).select("id", (F.col("p") > 0.5).alias("chosen"))
-        settled = done if settled is None else settled.unionByName(done)
-        if last:
-            return settled
-        rest = current.frame.where(open_)
-        n = rest.groupBy("source").count().agg(F.max("count")).first()[0] or 0
+        settled = settled.unionByName(flown.where(~open_).select("id", chosen))
+        rest = flown.where(open_).select("id", "source", "size", "p")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

@@ -76,6 +76,29 @@ def test_flight_keeps_number_and_size():
     assert ((q > 1e-9) & (q < 1 - 1e-9)).sum() <= 2
 
 
+@pytest.mark.parametrize("chance", [0.04, 0.5, 0.93])
+def test_long_documents_leave_no_error_behind(chance):
+    r = np.random.default_rng(3)
+    size = np.concatenate(([12_000, 9_000, 4_000], r.integers(5, 400, 400))).astype(float)
+    p = np.full(len(size), chance)
+    for seed in range(20):
+        q = source_mixing.settle_long(p, size, np.random.default_rng(seed).random(len(size)))
+        assert ((q >= 0) & (q <= 1)).all() and (q * size).sum() == pytest.approx((p * size).sum())
+        assert set(np.round(q[:3], 9)) <= {0, 1}
+
+
+@pytest.mark.parametrize("block", [100, 2000])
+def test_a_source_with_one_very_long_document_comes_near_its_target(spark, monkeypatch, block):
+    monkeypatch.setattr(source_mixing, "_BLOCK", block)
+    r = np.random.default_rng(2)
+    words = [*(int(x) for x in r.integers(1, 90, 1200)), 6000, 5000]
+    rows = [(i, "w " * n, "en", "ab"[i % 2], 1) for i, n in enumerate(words)]
+    taken, target = defaultdict(int), {}
+    for x in source_mixing.mixing_report(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[x.target] += x.taken
+    assert len(taken) == 2 and all(abs(have - want) <= 0.005 * want for want, have in taken.items())
+
+
 def test_mix_reaches_targets_and_repeats(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "_BLOCK", 100)
     r = np.random.default_rng(1)
