@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _VECTORS, _QUERIES = 4096, 1024
-#: Shares of a list after which the bounds are compared.
-_DEPTHS = (0.25, 0.7, 1.0)
+#: Shares of a list after which the bounds are compared. With many dimensions of equal weight the bounds close late.
+_DEPTHS = (0.85, 0.93, 1.0)
+#: Reading stops once this many candidates for each wanted vector are left; their exact scores decide.
+_CANDIDATES = 32
 _RESULT = "query_id long, vec_id long, score long"
 
 
@@ -54,7 +56,7 @@ def top_in_block(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray
         lower[own], upper[own] = -np.inf, -np.inf
         kth = np.partition(lower, -k, axis=1)[:, -k] if len(vectors) >= k else np.full(len(waiting), -np.inf)
         possible = (upper >= kth[:, None]) & ~own
-        closed = (possible.sum(axis=1) <= 4 * k) | (share == 1)
+        closed = (possible.sum(axis=1) <= _CANDIDATES * k) | (share == 1)
         for q, row in zip(waiting[closed], possible[closed]):
             left = np.flatnonzero(row)
             scores = vectors[left] @ queries[q]
