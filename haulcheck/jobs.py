@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (activity, activity_feed, audit, automation_model, booking_history, booking_table, bookings, charges,
-                    corrections, credit_table, events, forecast, history, ingest, labor, lateness, pro_numbers,
+from .plans import (activity, activity_feed, as_known, audit, automation_model, booking_history, booking_table, bookings,
+                    charges, clock_time, corrections, credit_table, events, forecast, history, ingest, labor, lateness, pro_numbers,
                     publishing, quality, scope)
 from .session import new_run_dir, warehouse_dir
 from .sources.tables import Tables
 from .streaming import bookings as stream_bookings
+from .streaming import credited_hours
 from .streaming import credits as stream_credits
 from .streaming import flags as stream_flags
 from .streaming.common import finish, table_glob
@@ -385,3 +386,22 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.booking_credit_report(Tables(spark, data_dir))
+
+
+def employee_clock_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clock_time.employee_clock_hours(Tables(spark, data_dir))
+
+
+def manual_hours_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_known.manual_hours_completeness(Tables(spark, data_dir))
+
+
+def booking_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_known.booking_report_restatement(Tables(spark, data_dir))
+
+
+def stream_credited_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treat the credit feed of ``data_dir`` as the landed files and process them all."""
+    out = new_run_dir(spark, "stream_credited_hours")
+    finish(credited_hours.start_credited_hours(spark, table_glob(data_dir, "credit_feed"), out))
+    return credited_hours.read_credited_hours(spark, out)

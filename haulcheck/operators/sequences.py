@@ -130,3 +130,14 @@ def greatest_before(events: DataFrame, ts: str, value: str, chunk_seconds: int =
     inside = F.max("_v").over(earlier(Window.partitionBy("_c").orderBy(ts)))
     return instants.withColumn("_inside", inside).join(carried, "_c").select(
         ts, F.greatest("_inside", "_carried").alias("_before"))
+
+
+def with_successor(rows: DataFrame, key: str, order: Sequence[str], seen: str) -> DataFrame:
+    """``rows`` with ``succeeded``: the earliest ``seen`` of all rows of the key that come later in ``order``.
+
+    A row that arrives late may be older than one already known, so the row that
+    counted at some moment is the one seen before it and not succeeded before it.
+    ``succeeded`` is null for the last row. ``order`` is unique within a key.
+    """
+    later = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("succeeded", F.min(seen).over(later))
