@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (activity, activity_feed, as_known, audit, automation_model, booking_history, booking_table, bookings,
-                    charges, clock_time, corrections, credit_table, events, forecast, history, ingest, labor, lateness, pro_numbers,
+                    charges, clock_time, corrections, credit_table, effort, events, forecast, history, ingest, labor, lateness, pro_numbers,
                     publishing, quality, scope)
 from .session import new_run_dir, warehouse_dir
 from .sources.tables import Tables
@@ -405,3 +405,7 @@ def stream_credited_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_credited_hours")
     finish(credited_hours.start_credited_hours(spark, table_glob(data_dir, "credit_feed"), out))
     return credited_hours.read_credited_hours(spark, out)
+
+
+def customer_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effort.customer_effort(Tables(spark, data_dir))
