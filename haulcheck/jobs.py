@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (activity, activity_feed, as_known, audit, automation_model, booking_history, booking_table, bookings,
-                    charges, clock_time, corrections, credit_table, effort, events, forecast, history, ingest, labor, lateness, pro_numbers,
-                    publishing, quality, scope)
+                    charges, clock_time, corrections, credit_table, effort, events, forecast, history, ingest, labor,
+                    lateness, pro_numbers, publishing, quality, scope)
 from .session import new_run_dir, warehouse_dir
 from .sources.tables import Tables
 from .streaming import bookings as stream_bookings
