@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from haulcheck.llm import phrases
@@ -49,6 +50,19 @@ def test_collocations_equal_a_plain_count(spark, shards):
     assert len(want) > 40 and sorted(tuple(x) for x in got) == sorted(want)
 
 
+def test_counts_are_whole_when_two_phrases_share_a_slot(spark):
+    # Made-up words: a pair "w w" has the slot of another word, which is frequent earlier than w.
+    hashes = phrases._words(" ".join(f"w{i}" for i in range(20_000)).encode(), "en")[0]
+    others = phrases._words(" ".join(f"x{i}" for i in range(20_000)).encode(), "en")[0]
+    _, w, x = np.intersect1d(phrases._slot(phrases._longer(hashes, hashes)), phrases._slot(others), return_indices=True)
+    rows = [("en", f"w{w[0]} " * 10 + "." + f"x{x[0]}. " * 12)] * 2
+    frame = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)],
+                                  "doc_id long, text string, lang string").coalesce(1)
+    got = phrases.collocations(frame, least=12).collect()
+    want = plain_collocations(rows, 12, 4, 2000, 80)
+    assert len(want) == 1 and [tuple(x) for x in got] == want
+
+
 def test_word_hashes_do_not_depend_on_their_place(monkeypatch):
     text = b"ab\xffcd ab  cd a\xff\xff x ab cd\xff" + b"long" * 30 + b" ab"
     hashes, starts, ends = phrases._words(text, "en", places=True)
