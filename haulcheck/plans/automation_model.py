@@ -28,6 +28,7 @@ from ..functions.rules import automated_source
 from ..functions.text import norm
 from ..functions.time import time_bucket, truncate_minute
 from ..operators.report import DURATION
+from ..session import store
 from ..sources.tables import Tables
 
 NUMERIC_FEATURES = ["hour", "weekday", "second", "has_fraction", "duration", "duration_missing",
@@ -98,9 +99,8 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> Data
 
 def automated_credit_classifier(t: Tables, reg: float = 0.01) -> DataFrame:
     """Fit on credits with a known flag and score the credits whose flag is missing."""
-    # The fit persists its own training rows; scoring recomputes the features, and the
-    # missing-flag filter reaches the credit scan.
-    features = credit_features(t)
+    # Indexing, fitting and scoring each read the features, so the joins behind them run once.
+    features = store(credit_features(t), "credit-features").frame
     model = fit_automation_model(features.where(F.col("label").isNotNull()), reg)
     return score(model, features.where(F.col("label").isNull()))
 

@@ -89,3 +89,9 @@ def test_classifier_learns_bursts_and_scores_missing_flags(spark):
     for r in scored:
         assert 0.0 <= r.p_automated <= 1.0
         assert r.predicted == (r.employee == "TOOL")
+
+
+def test_classifier_computes_its_features_once(spark, sf001):
+    # Indexing, fitting and scoring share stored features; none of them goes back to the credits.
+    files = automation_model.automated_credit_classifier(Tables(spark, sf001)).inputFiles()
+    assert files and all("/credit-features-" in f for f in files)
