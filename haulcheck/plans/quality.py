@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,34 +11,26 @@ from ..sources.schemas import TABLES
 from ..sources.tables import Tables
 
 
-def table_profile(name: str, df: DataFrame) -> DataFrame:
-    """Null and distinct counts of every column of one table, plus its repeated rows."""
-    cols = df.columns
-    # One aggregate for everything: the distinct-row count is a distinct count of the whole
-    # row as a struct, so no second pass or join of single rows is needed.
-    both = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_distinct"),
-        *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-    )
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nonnull"),
-                 F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(cols)
-    ])).alias("c")
-    return both.select("_rows", "_distinct", per_column).select(
-        F.lit(name).alias("table_name"), F.col("c.column_name").alias("column_name"),
-        F.col("_rows").alias("rows"), (F.col("_rows") - F.col("c.nonnull")).alias("nulls"),
-        F.col("c.distinct_values").cast("long").alias("distinct_values"),
-        (F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
-    )
+def _value_counts(name: str, df: DataFrame, column: str) -> DataFrame:
+    """Rows, nulls and distinct values of one column. It is read alone, so few values stay few rows."""
+    value = F.col(column)
+    return df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values")
+
+
+def profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Null and distinct counts of every column of each table, plus the table's repeated rows."""
+    columns = [_value_counts(name, df, c) for name, df in tables.items() for c in df.columns]
+    whole = [df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(F.lit(name).alias("table_name"), "*")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, columns).join(reduce(DataFrame.unionByName, whole), "table_name").select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
 def null_profile(t: Tables) -> DataFrame:
     """Profile of all twelve input tables."""
-    out = None
-    for name in TABLES:
-        p = table_profile(name, getattr(t, name))
-        out = p if out is None else out.unionByName(p)
-    return out
+    return profile({name: getattr(t, name) for name in TABLES})

@@ -110,6 +110,15 @@ def test_null_profile_matches_counts(spark, odd_dir, duck_odd):
             assert got[(table, col)] == (rows, nulls, distinct, rows - distinct_rows), (table, col)
 
 
+def test_profile_counts_each_column_alone(spark):
+    # Distinct counts of many columns in one aggregate would copy every whole row once per column.
+    rows = [(1, None), (1, None), (2, "a"), (None, "a "), (None, "a ")]
+    tables = {"t": spark.createDataFrame(rows, "x long, y string"), "none": spark.createDataFrame([], "x double")}
+    got = quality.profile(tables)
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(got) == [("none", "x", 0, 0, 0, 0), ("t", "x", 5, 2, 2, 2), ("t", "y", 5, 2, 2, 2)]
+
+
 def test_history_overlap_flags(spark):
     ts = dt.datetime.fromisoformat
     rows = [(" ann ", "B1", ts("2021-01-01 00:00:00"), ts("2021-02-01 00:00:00")),
