@@ -89,12 +89,12 @@ def _signatures(texts: DataFrame, k: int) -> DataFrame:
 def _propose(groups: DataFrame, width: int, least: float) -> DataFrame:
     """The ``width`` most similar mates of other components for each asking document of a group.
 
-    ``ask`` is set on pairs of a document that has further mates above ``least``.
+    ``ask`` is set on pairs of a document that has further mates above ``least`` in the bucket ``key``.
     """
 
     def best(batch: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for docs, roots, asks, sigs in zip(batch["docs"], batch["roots"], batch["asks"], batch["sigs"]):
+        for key, docs, roots, asks, sigs in zip(batch["key"], batch["docs"], batch["roots"], batch["asks"], batch["sigs"]):
             sig = np.frombuffer(b"".join(sigs), np.uint16).reshape(len(docs), -1)
             docs, roots = np.asarray(docs), np.asarray(roots)
             for i in np.flatnonzero(np.asarray(asks, bool)):
@@ -103,12 +103,14 @@ def _propose(groups: DataFrame, width: int, least: float) -> DataFrame:
                 if len(near):
                     top = near[np.argsort(-alike[near], kind="stable")[:width]]
                     out.append(np.column_stack([np.minimum(docs[i], docs[top]), np.maximum(docs[i], docs[top]),
-                                                np.full(len(top), docs[i]), np.full(len(top), len(near) > width)]))
-        found = np.concatenate(out) if out else np.empty((0, 4), np.int64)
-        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "ask": found[:, 2], "more": found[:, 3].astype(bool)})
+                                                np.full(len(top), docs[i]), np.full(len(top), len(near) > width),
+                                                np.full(len(top), key)]))
+        found = np.concatenate(out) if out else np.empty((0, 5), np.int64)
+        return pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "ask": found[:, 2], "more": found[:, 3].astype(bool),
+                             "key": found[:, 4]})
 
-    return map_batches(groups, best, "a long, b long, ask long, more boolean").select(
-        "a", "b", F.when(F.col("more"), F.col("ask")).alias("ask")).distinct()
+    return map_batches(groups, best, "a long, b long, ask long, more boolean, key long").select(
+        "a", "b", "key", F.when(F.col("more"), F.col("ask")).alias("ask"))
 
 
 def _link_all(groups: DataFrame, percent: int) -> DataFrame:
@@ -131,44 +133,46 @@ def _link_all(groups: DataFrame, percent: int) -> DataFrame:
                     out.append((min(docs[i], docs[j]), max(docs[i], docs[j])))
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return map_batches(groups, exact, "a long, b long").distinct()
+    return map_batches(groups, exact, "a long, b long")
 
 
-def _groups(members: DataFrame, first: bool = False, asking: DataFrame | None = None) -> DataFrame:
-    """Bucket mates gathered in groups of bounded size, one row per group.
+def _first_blocks(buckets: DataFrame) -> DataFrame:
+    """Every bucket dealt into blocks of bounded size; its smallest document joins each, and all ask."""
+    blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
+    return buckets.select(
+        "key", "doc", F.col("doc").alias("root"), F.lit(True).alias("asks"), F.lit(0).alias("chunk"),
+        F.explode(F.when(F.col("doc") == F.col("lead"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int")))).alias("part"))
 
-    At ``first``, a bucket is dealt into blocks, and its smallest document joins
-    each. Later, only some documents ask and meet every block of their bucket:
-    those outside its largest component, or the documents of ``asking``.
+
+def _other_blocks(members: DataFrame) -> DataFrame:
+    """Blocks in which the documents that ask meet their whole bucket.
+
+    Of the members with ``asks``, those in the largest component of a bucket
+    need not ask there. Buckets in which nobody is left to ask are left out.
     """
-    if first:
-        sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("lead"))
-        blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
-        dealt = members.join(sizes, "key").withColumn("asks", F.lit(True)).withColumn(
-            "part", F.explode(F.when(F.col("doc") == F.col("lead"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int"))))
-        ).withColumn("chunk", F.lit(0))
-    else:
-        per_root = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-        tops = per_root.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("size")).where(
-            F.col("size") > F.col("top.n")).select("key", F.col("top.root").alias("top"), "size")
-        every = members.join(tops, "key")
-        if asking is None:
-            every = every.withColumn("asks", F.col("root") != F.col("top"))
-        else:
-            every = every.join(asking.withColumn("asks", F.lit(True)), "doc", "left").withColumn(
-                "asks", F.coalesce("asks", F.lit(False)))
-        counts = every.groupBy("key").agg(F.count_if("asks").alias("asking")).where("asking > 0")
-        blocks, chunks = (F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("size", "asking"))
-        every = every.join(counts, "key")
-        asked = every.withColumn("part", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
-            "chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        asks = every.where("asks").withColumn("chunk", F.pmod(F.xxhash64("doc", F.lit(1)), chunks).cast("int")).withColumn(
-            "part", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        dealt = asks.unionByName(asked.withColumn("asks", F.lit(False)))
-    return dealt.groupBy("key", "part", "chunk").agg(
+    per_root = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"))
+    tops = per_root.groupBy("key").agg(
+        F.max(F.struct("n", "root", "asking")).alias("top"), F.sum("n").alias("size"), F.sum("asking").alias("asking")
+    ).select("key", F.col("top.root").alias("top"), "size", (F.col("asking") - F.col("top.asking")).alias("asking")).where(
+        "asking > 0")
+    blocks, chunks = (F.ceil(F.col(c) / _BLOCK).cast("int") for c in ("size", "asking"))
+    part, chunk = F.pmod(F.xxhash64("doc"), blocks).cast("int"), F.pmod(F.xxhash64("doc", F.lit(1)), chunks).cast("int")
+
+    asked = F.transform(F.sequence(F.lit(0), chunks - 1), lambda i: F.struct(
+        part.alias("part"), i.alias("chunk"), F.lit(False).alias("asks")))
+    asking = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(
+        i.alias("part"), chunk.alias("chunk"), F.lit(True).alias("asks")))
+    return members.join(tops, "key").select("key", "doc", "root", F.explode(
+        F.when(F.col("asks") & (F.col("root") != F.col("top")), F.concat(asked, asking)).otherwise(asked)).alias("place")
+    ).select("key", "doc", "root", "place.*")
+
+
+def _gather(blocks: DataFrame, signs: DataFrame) -> DataFrame:
+    """One row per block, with the ``sig`` of every document."""
+    return blocks.join(signs, "doc").groupBy("key", "part", "chunk").agg(
         F.collect_list(F.struct("doc", "root", "asks", "sig")).alias("g")).where(F.size("g") > 1).select(
-        F.col("g.doc").alias("docs"), F.col("g.root").alias("roots"), F.col("g.asks").alias("asks"),
+        "key", F.col("g.doc").alias("docs"), F.col("g.root").alias("roots"), F.col("g.asks").alias("asks"),
         F.col("g.sig").alias("sigs"))
 
 
@@ -203,10 +207,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     signed = store(_signatures(texts, shingle), "signatures").frame
     classes = store(signed.where("same is not null").groupBy("same").agg(F.min("doc").alias("doc")), "equal-sets").frame
-    nodes = signed.select("doc", "bands", "sig").join(classes.select("doc"), "doc", "left_semi")
-    keys = nodes.select("doc", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("key")
-    buckets = store(keys.join(shared, "key"), "buckets").frame
+    keys = signed.select("doc", "bands").join(classes.select("doc"), "doc", "left_semi").select(
+        "doc", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc").alias("lead"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("size"))
+    buckets = store(keys.join(shared.where("lead < last").drop("last"), "key"), "buckets").frame
     mates = buckets.select("doc").distinct()
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,26 +220,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, i
                 shingle_set(known, t, shingle).tobytes() for t in batch["text"]]})
 
     sets = store(texts.join(mates, "doc", "left_semi").mapInPandas(to_sets, "doc long, shingles binary"), "sets")
-    signs, percent, least = nodes.select("doc", "sig"), round(100 * threshold), threshold - 0.13
-
-    def with_roots(stars: DataFrame) -> DataFrame:
-        return buckets.join(stars.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-            "root", F.coalesce("root", "doc"))
-
-    alone = buckets.withColumn("root", F.col("doc"))
-    pairs = store(_propose(_groups(alone.join(signs, "doc"), first=True), 2, least), "pairs").frame
-    links = store(_confirm(pairs, sets.frame, percent), "links").frame
-    roots = connected_components(links, "a", "b")
-    pairs = store(_propose(_groups(with_roots(roots.frame).join(signs, "doc")), 16, least), "pairs").frame
-    links = links.unionByName(store(_confirm(pairs, sets.frame, percent), "links").frame)
-    untried = pairs.select(F.col("ask").alias("doc")).where(F.col("doc").isNotNull()).distinct()
-    roots = connected_components(links, "a", "b")
+    signs = signed.where("sig is not null").select("doc", "sig")
+    percent, least = round(100 * threshold), threshold - 0.13
+
+    pairs = _propose(_gather(_first_blocks(buckets), signs), 2, least)
+    roots = connected_components(_confirm(pairs, sets.frame, percent), "a", "b").frame
+    members = store(buckets.select("key", "doc").join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "root", F.coalesce("root", "doc")), "members").frame
+    pairs = store(_propose(_gather(_other_blocks(members.withColumn("asks", F.lit(True))), signs), 16, least), "pairs").frame
+    links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_confirm(pairs, sets.frame, percent))
+    untried = pairs.select("key", F.col("ask").alias("doc")).where("doc is not null").distinct()
     if not untried.isEmpty():
         # Full sets travel only for buckets in which someone still asks.
-        asked = buckets.join(untried, "doc", "left_semi").select("key").distinct()
-        whole = with_roots(roots.frame).join(asked, "key", "left_semi").join(sets.frame.withColumnRenamed("shingles", "sig"), "doc")
-        links = links.unionByName(store(_link_all(_groups(whole, asking=untried), percent), "links").frame)
-        roots = connected_components(links, "a", "b")
+        asking = members.join(untried.withColumn("asks", F.lit(True)), ["key", "doc"], "left").withColumn(
+            "asks", F.coalesce("asks", F.lit(False)))
+        links = links.unionByName(_link_all(_gather(
+            _other_blocks(asking), sets.frame.withColumnRenamed("shingles", "sig")), percent))
+    roots = connected_components(links, "a", "b")
     sets.discard()
     of_class = classes.join(roots.frame.withColumnRenamed("node", "doc"), "doc", "left").select(
         "same", F.coalesce("root", "doc").alias("component"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ..session import StoredTable, store
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Size and order-free checksum of an edge set; equal sets give equal values."""
-    h = F.xxhash64("node", "root")
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root is a node itself."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("node").alias("end"), F.lit(1).alias("up")), F.struct(F.col("root").alias("end"), F.lit(0).alias("up"))
+    )).alias("e")).select("e.*")
+    mixed = ends.groupBy("end").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups > least")
+    return mixed.count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
         F.col("v").alias("node"), F.col("m").alias("root")
-    ).distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -48,16 +51,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> StoredTable
     current = store(
         edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "edges"
     )
-    seen = _fingerprint(current.frame)
-    while True:
+    while not _all_stars(current.frame):
         half = store(_large_star(current.frame), "large-star")
         current.discard()
         current = store(_small_star(half.frame), "small-star")
         half.discard()
-        now = _fingerprint(current.frame)
-        if now == seen:
-            return current
-        seen = now
+    return current
 
 
 def shared_key_components(links: DataFrame, key: str, node: str) -> DataFrame:

@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from haulcheck.operators import graph
 from haulcheck.operators.graph import shared_key_components
+from haulcheck.session import store
 
 
 def union_find(pairs):
@@ -51,3 +53,11 @@ def test_random_graph_with_nulls_repeats_and_a_hub(spark):
 def test_no_links(spark):
     empty = spark.createDataFrame([], "ordernum long, loadnum long")
     assert shared_key_components(empty, "ordernum", "loadnum").collect() == []
+
+
+def test_stars_are_recognised_without_a_further_round(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "store", lambda df, label: steps.append(label) or store(df, label))
+    stars = spark.createDataFrame([(1, 2), (3, 1), (1, 4), (7, 5)], "a long, b long")
+    got = {(r.node, r.root) for r in graph.connected_components(stars, "a", "b").frame.collect()}
+    assert got == {(2, 1), (3, 1), (4, 1), (7, 5)} and steps == ["edges"]
