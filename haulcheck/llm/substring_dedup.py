@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.marks import with_marks
 from ..session import store
-from .words import SPACES, WordHashes, map_batches, mix, spaced
+from .words import SPACES, WordHashes, in_parts, map_batches, mix, spaced
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _WORD = re.compile(rb"[^ \t\n\x0b\f\r]+")
@@ -80,7 +81,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, found, same = [], [], []
             for doc, text in zip(batch["doc"], batch["text"]):
                 if not text:
@@ -104,7 +105,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
 
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for doc, text, hits in zip(batch["doc"], batch["text"], batch["anchors"]):
                 words = known.of(text.encode().split())
@@ -117,7 +118,9 @@ def repeated_spans(docs: DataFrame, window: int = 50, short: int = 12, id_col: s
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    counted = store(texts.join(suspects.frame, "doc").mapInPandas(hash_windows, "h1 long, h2 int, doc long, at int"), "windows")
+    # Texts are wide, and most have no such window: these stay where they are.
+    marked = with_marks(texts, suspects.frame.select("doc"), "doc", "suspect").where("suspect").drop("suspect")
+    counted = store(marked.join(suspects.frame, "doc").mapInPandas(hash_windows, "h1 long, h2 int, doc long, at int"), "windows")
     suspects.discard()
     windows = counted.frame
     first_seen = windows.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
@@ -169,10 +172,13 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         return pd.DataFrame([(None, 0) if s is None else _cut(t, s, window) for t, s in zip(texts, found)],
                             columns=["text", "n"])
 
+    kept = [c for c in docs.columns if c != "n_removed"]
+    marked = with_marks(docs.select(kept), spans.select(id_col), id_col, "_marked")
     hit = F.col("_spans").isNotNull()
-    return docs.join(spans, id_col, "left").withColumn("_cut", cut(F.when(hit, F.col(text_col)), "_spans")).withColumn(
+    changed = marked.where("_marked").join(spans, id_col, "left").withColumn("_cut", cut(F.when(hit, F.col(text_col)), "_spans")).withColumn(
         text_col, F.coalesce("_cut.text", text_col)
-    ).withColumn("n_removed", F.col("_cut.n")).select(*[c for c in docs.columns if c != "n_removed"], "n_removed")
+    ).select(*kept, F.col("_cut.n").alias("n_removed"))
+    return changed.unionByName(marked.where("not _marked").select(*kept, F.lit(0).cast("long").alias("n_removed")))
 
 
 def drop_emptied(cleaned: DataFrame) -> DataFrame:

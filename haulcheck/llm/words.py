@@ -49,6 +49,13 @@ def word_count(text: Column) -> Column:
     return F.when(s == "", F.lit(0)).otherwise(F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1).cast("long")
 
 
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what is made of one frame stays small."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i : i + rows]
+
+
 def map_batches(df: DataFrame, rows: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``rows`` to each Arrow batch of ``df``."""
 

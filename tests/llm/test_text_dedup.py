@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcheck.llm import minhash_dedup, substring_dedup
+from haulcheck.operators import marks
 
 from .conftest import documents
 
@@ -103,3 +104,11 @@ def test_anchors_are_shared_by_equal_windows():
     a, b = words, np.concatenate([words[200:250], words[:30]])
     pick = lambda w: set(substring_dedup.anchors(substring_dedup.window_hashes(w, 12), 39).tolist())
     assert pick(a) & pick(b) and len(pick(a)) < 60
+
+
+def test_only_texts_with_repeats_are_joined(spark):
+    """Texts without a mark go past the join; every id that is asked for has its mark."""
+    rows = spark.range(-500, 20_000).withColumn("text", F.lit("wide"))
+    flagged = marks.with_marks(rows, spark.range(-500, 20_000, 100), "id", "hit").where("hit")
+    found = {r.id for r in flagged.collect()}
+    assert found >= set(range(-500, 20_000, 100)) and len(found) < 250
