@@ -33,7 +33,7 @@ def encode_block(ids: np.ndarray, percentile: float = 95) -> bytes:
     width = int(np.partition(delta, k := int((len(ids) - 1) * percentile / 100))[k]).bit_length()
     over = np.flatnonzero(delta >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
     head = np.array((least, len(ids), len(over), width), _HEAD)
-    bits = (delta[:, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+    bits = np.unpackbits(delta.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     return b"".join([head.tobytes(), np.packbits(bits, bitorder="little").tobytes(),
                      over.astype("<u2").tobytes(), delta[over].astype("<u4").tobytes()])
 
@@ -46,7 +46,7 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
     bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=n * width, bitorder="little")
     padded = np.zeros((n, 32), np.uint8)
     padded[:, :width] = bits.reshape(n, width)
-    delta = np.packbits(padded, axis=1, bitorder="little").view("<u4").ravel()
+    delta = np.packbits(padded, bitorder="little").view("<u4")
     at += size
     delta[np.frombuffer(data, "<u2", exceptions, at)] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
     return delta + np.uint32(least)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulcheck.llm import packing, token_blocks
-from haulcheck.llm.tokens import encoder
+from haulcheck.llm.tokens import Encoder, encoder
 from haulcheck.llm.words import WordHashes
 
 
@@ -38,6 +38,25 @@ def test_remembered_words_give_the_tokenizers_ids(name, texts):
         assert np.frombuffer(enc.ids(t), "<u4").tolist() == plain_ids(name, t), t[:80]
 
 
+@pytest.mark.parametrize("name, remembered", [
+    ("byte_bpe_50k.json", {"Word", " word", "word", ",", ".", "\n", " (", ")"}), ("word_bpe_49k.json", {"word", ",", ".", "(", ")"})])
+def test_a_word_is_remembered_without_the_marks_around_it(name, remembered):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        enc = Encoder(f.read())
+    text = "Word, word. word\nword, (word) word."
+    assert np.frombuffer(enc.ids(text), "<u4").tolist() == plain_ids(name, text)
+    assert set(enc) == remembered
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@settings(deadline=None, max_examples=500)
+@given(st.text(st.one_of(st.sampled_from("ab 'sStTlLdm.,1 2\n\t\x85\xa0\x1cÉσΣ日\u0301"), st.characters(codec="utf-8", max_codepoint=0x2100))))
+def test_any_mix_of_characters_gives_the_tokenizers_ids(name, text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        enc = encoder(f.read())
+    assert np.frombuffer(enc.ids(text), "<u4").tolist() == plain_ids(name, text)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(0, 2**32 - 1), min_size=1, max_size=300))
 def test_blocks_round_trip(ids):
